@@ -68,7 +68,7 @@ def sentiment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                       results_path: str, rejects_path: str) -> dict[str, int]:
+                       results_path: str, rejects_path: str, report: bool = True) -> dict[str, int]:
     """The batch scoring job: decode, validate, score, append results keyed by
     seq and quarantine rejects, in one run.  Rerunning adds no rows.
 
@@ -78,6 +78,8 @@ def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
     results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
     append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
     append_new(decode.reject_messages(dec), rejects_path, ["seq"])
+    if not report:
+        return {}
     counts = {r["status"]: r["count"] for r in dec.groupBy("status").count().collect()}
     summary = {"scored": counts.get("ok", 0), "skipped": counts.get("skipped", 0),
                "rejected": counts.get("malformed", 0) + counts.get("bad_text", 0)}
