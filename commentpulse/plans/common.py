@@ -30,12 +30,24 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return job_path(spark, input_slug(tables_dir), *parts)
 
 
+def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw topic hash-partitioned by seq (see ``texts``)."""
+    return table(spark, tables_dir, "raw_messages").repartition("seq")
+
+
 def decoded(spark: SparkSession, tables_dir: str, keep_payload: bool = False) -> DataFrame:
-    return decode_messages(table(spark, tables_dir, "raw_messages"), keep_payload=keep_payload)
+    return decode_messages(topic(spark, tables_dir), keep_payload=keep_payload)
 
 
 def texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_messages(decoded(spark, tables_dir))
+    """Text messages, hash-partitioned by seq.
+
+    This is the one exchange of the scoring plan: decoding runs in parallel
+    however the topic files are laid out, and the per-text aggregate and join
+    of the scorer (both keyed by seq) reuse this partitioning instead of
+    shuffling again.
+    """
+    return text_messages(decode_messages(topic(spark, tables_dir)))
 
 
 def word_lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

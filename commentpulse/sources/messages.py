@@ -44,23 +44,31 @@ def decode_payloads(df: DataFrame, value_col: str = "value",
     ``commentpulse.session``).
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    staged = df.withColumn("__payload", payload_string(F.col(value_col)))
-    staged = staged.withColumn("__wrapped", F.try_parse_json(
-        F.concat(F.lit("["), F.col("__payload"), F.lit(',"' + _SENTINEL_JSON + '"]'))))
+    base = df.columns
+    # The parse sits behind a one-element generator: filters on the decoded
+    # fields cannot be pushed below a generator, so each payload is parsed
+    # exactly once however the result is filtered later.
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload_string(F.col(value_col)),
+                                       F.lit(',"' + _SENTINEL_JSON + '"]')))
+    staged = df.select(*base, payload_string(F.col(value_col)).alias("__payload"),
+                       F.explode(F.array(parsed)).alias("__wrapped"))
     w = F.col("__wrapped")
     obj = F.variant_get(w, "$[0]", "variant")
-    staged = staged.withColumn("__valid", F.coalesce(
+    valid = F.coalesce(
         w.isNotNull()
         & (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
         & F.variant_get(w, "$[2]", "variant").isNull()
-        & F.startswith(F.schema_of_variant(obj), F.lit("OBJECT")), F.lit(False)))
-    valid = F.col("__valid")
+        & F.startswith(F.schema_of_variant(obj), F.lit("OBJECT")), F.lit(False))
 
     def field(name: str):
         return F.variant_get(w, f"$[0].{name}", "variant")
 
-    staged = staged.withColumns({f"__type_{f.name}": F.when(valid, F.schema_of_variant(field(f.name)))
-                                 for f in payload_schema.fields})
+    meta = F.struct(valid.alias("valid"), *[
+        F.when(valid, F.schema_of_variant(field(f.name))).alias(f.name) for f in payload_schema.fields])
+    staged = staged.select(*base, "__payload", "__wrapped", F.explode(F.array(meta)).alias("__m"))
+    staged = staged.select(*base, "__payload", "__wrapped", F.col("__m.valid").alias("__valid"),
+                           *[F.col(f"__m.{f.name}").alias(f"__type_{f.name}") for f in payload_schema.fields])
+    valid = F.col("__valid")
 
     def present(name: str):
         return F.col(f"__type_{name}").isNotNull()
