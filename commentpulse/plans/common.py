@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.session import job_path
 from commentpulse.sources.messages import decode_messages, text_messages
@@ -31,8 +31,13 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic hash-partitioned by seq (see ``texts``)."""
-    return table(spark, tables_dir, "raw_messages").repartition("seq")
+    """The raw topic hash-partitioned by seq (see ``texts``).
+
+    seq is never null; stating it before the exchange keeps the exchange
+    identical in every branch of a plan (joins on seq infer this filter), so
+    Spark reuses one shuffle and parses each payload once.
+    """
+    return table(spark, tables_dir, "raw_messages").where(F.col("seq").isNotNull()).repartition("seq")
 
 
 def decoded(spark: SparkSession, tables_dir: str, keep_payload: bool = False) -> DataFrame:

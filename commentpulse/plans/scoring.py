@@ -116,8 +116,11 @@ def chat_predictions_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The console report line block of every scored message."""
-    return reports.text_report(sentiment_results(spark, tables_dir))
+    """The console report block of every scored message, written keyed by seq
+    (the batch form of printing each scored message)."""
+    path = output_path(spark, tables_dir, "text_report")
+    append_new(reports.text_report(sentiment_results(spark, tables_dir)), path, ["seq"])
+    return spark.read.parquet(path)
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
