@@ -37,7 +37,11 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     identical in every branch of a plan (joins on seq infer this filter), so
     Spark reuses one shuffle and parses each payload once.
     """
-    return table(spark, tables_dir, "raw_messages").where(F.col("seq").isNotNull()).repartition("seq")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count: adaptive execution would otherwise merge a small
+    # topic back into one task before the (CPU-heavy) decode.
+    return (table(spark, tables_dir, "raw_messages").where(F.col("seq").isNotNull())
+            .repartition(parts, "seq"))
 
 
 def decoded(spark: SparkSession, tables_dir: str, keep_payload: bool = False) -> DataFrame:

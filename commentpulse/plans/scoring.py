@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.operators import lexicon as lex
@@ -9,7 +10,7 @@ from commentpulse.operators import messages as msg
 from commentpulse.operators import reports, sketches
 from commentpulse.operators.ranking import top_k
 from commentpulse.operators.results import merge_results
-from commentpulse.plans.common import decoded, log, output_path, table, texts, word_lists
+from commentpulse.plans.common import decoded, log, output_path, table, texts, topic, word_lists
 from commentpulse.sources import messages as decode
 from commentpulse.sources.store import append_new, read_table_current, replace_table
 
@@ -74,13 +75,18 @@ def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
 
     Returns the counts of scored, skipped and rejected input rows.
     """
-    dec = decode.decode_messages(raw, keep_payload=True)
-    results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
-    append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
-    append_new(decode.reject_messages(dec), rejects_path, ["seq"])
-    if not report:
-        return {}
-    counts = {r["status"]: r["count"] for r in dec.groupBy("status").count().collect()}
+    # Results, rejects and counts all read the decoded topic: keep it for the
+    # run (decoding is deterministic, so a lost block is simply recomputed).
+    dec = decode.decode_messages(raw, keep_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
+        append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
+        append_new(decode.reject_messages(dec), rejects_path, ["seq"])
+        if not report:
+            return {}
+        counts = {r["status"]: r["count"] for r in dec.groupBy("status").count().collect()}
+    finally:
+        dec.unpersist()
     summary = {"scored": counts.get("ok", 0), "skipped": counts.get("skipped", 0),
                "rejected": counts.get("malformed", 0) + counts.get("bad_text", 0)}
     log.info("score_messages: %s", summary)
@@ -91,7 +97,7 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scoring job and return the results table."""
     lexicon, modifiers = word_lists(spark, tables_dir)
     results_path = output_path(spark, tables_dir, "results")
-    run_score_messages(spark, table(spark, tables_dir, "raw_messages"), lexicon, modifiers,
+    run_score_messages(spark, topic(spark, tables_dir), lexicon, modifiers,
                        results_path, output_path(spark, tables_dir, "rejects"))
     return spark.read.parquet(results_path)
 
