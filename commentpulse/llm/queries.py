@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.llm.decontaminate import benchmark_hits
+from commentpulse.llm.language import fit_language_model, identify_languages, pages_as_texts
+from commentpulse.llm.licenses import scan_licences
 from commentpulse.llm.line_templates import drop_boilerplate_lines
 from commentpulse.llm.packing import pack_documents
+from commentpulse.llm.pii import FIXED, find_personal_data
 from commentpulse.llm.quality import quality_verdicts
 from commentpulse.llm.simhash import near_duplicate_groups
 from commentpulse.llm.token_counts import section_token_counts
@@ -59,3 +62,24 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hits.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document, as counts of the fixed formats and as spans."""
+    found = find_personal_data(_table(spark, sf_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    counts = [F.size(F.filter("fixed", lambda x: x["kind"] == F.lit(k))).cast("bigint").alias(f"n_{k}") for k in FIXED]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("fixed", "added"))).alias("spans"), F.size("added").cast("bigint").alias("n_added"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every landed page, by its text, markup and host; the trigrams come from labelled documents."""
+    model = fit_language_model(_table(spark, sf_dir, "documents"))
+    pages = pages_as_texts(_table(spark, sf_dir, "pages"))
+    return identify_languages(pages, model, "page_id", "text", "host", "declared").withColumnRenamed("id", "page_id").drop("text_hash")
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return scan_licences(_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
