@@ -7,7 +7,8 @@ session; a caller (a test, a local run) sets it only when it is unset.
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +46,17 @@ def apply_settings(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, models and checkpoints of this session.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set, since a machine-local fallback would break on a
-    cluster.
+    Taken from ``spark.checkpoint.dir``, or from the context's checkpoint folder.
+    When neither is set, a session that runs on this machine alone gets a new
+    temporary folder; on a cluster, where other machines could not see it, this
+    raises.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder when you build the session")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="commentpulse-"))
     return path.rstrip("/")
 
 
@@ -64,11 +66,9 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Set ``spark.checkpoint.dir`` to ``default`` only when it is unset."""
+    """The session's checkpoint folder; ``default`` becomes it only when none is set."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    os.makedirs(default, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default

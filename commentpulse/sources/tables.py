@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentpulse import schemas
+from commentpulse.session import apply_settings
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,5 +13,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema (never inferred)."""
+    """Read one landed table with its declared schema (never inferred), under the settings that the jobs rely on."""
+    apply_settings(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
