@@ -5,10 +5,10 @@ single words, and a logistic regression names its licence family or none.  It is
 trained on the notices below, each in many variants with words left out, and on a
 bounded sample of the documents' own paragraphs that mention no licence.
 
-A prediction is confirmed when its probability reaches a threshold calibrated on
-held-out variants and the paragraph shares enough word pairs with one of the
-family's notices.  A paragraph that looks like a licence but is not confirmed is
-of the class ``unknown``.
+A paragraph that shares hardly any word pair with the notices of its family is no
+licence.  Of the others, a prediction is confirmed when its probability reaches a threshold calibrated on
+held-out variants and the paragraph shares most word pairs of one of the
+family's notices.  What is not confirmed is of the class ``unknown``.
 
 Defined results for odd input: null and empty texts have no paragraphs with
 words; repeated rows give their paragraphs once each; an empty table gives an empty
@@ -51,10 +51,13 @@ CLASSES = [NONE, *NOTICES]
 #: Paragraphs with these words are left out of the examples of class none.
 ABOUT_LICENCES = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|free software|warrant"
 BUCKETS = 1 << 13
+#: Share of a notice's word pairs below which a paragraph is no licence at all.
+LEAST_SIMILARITY = 0.2
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Lower-case words without numbers, as a family does not depend on its version."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
 
 
 def _pairs(words: str) -> Column:
@@ -121,7 +124,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .groupBy("predicted").agg(F.collect_list("own").alias("notices")))
     compared = found.join(F.broadcast(notices), "predicted")  # one row per family
     similarity = F.array_max(F.transform("notices", lambda own: F.size(F.array_intersect(own, "pairs")) / F.size(own)))
-    compared = compared.withColumn("similarity", similarity)
+    compared = compared.withColumn("similarity", similarity).where(F.col("similarity") >= LEAST_SIMILARITY)
     confirmed = (F.col("probability") >= threshold) & (F.col("similarity") >= min_similarity)
     family = F.when(confirmed, F.get(F.array(*map(F.lit, CLASSES)), F.col("predicted"))).otherwise("unknown")
     return compared.select("id", "paragraph", "text", family.alias("family"), "probability", "similarity")
