@@ -14,6 +14,7 @@ from commentpulse.llm.packing import pack_documents
 from commentpulse.llm.pii import FIXED, find_personal_data
 from commentpulse.llm.quality import quality_verdicts
 from commentpulse.llm.simhash import near_duplicate_groups
+from commentpulse.llm.suffix_dedup import remove_repeated_strings
 from commentpulse.llm.token_counts import section_token_counts
 
 
@@ -83,3 +84,9 @@ def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices in all documents."""
     return scan_licences(_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that occurred earlier."""
+    cut = remove_repeated_strings(_table(spark, sf_dir, "documents"), length=100)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

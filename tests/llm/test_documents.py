@@ -13,6 +13,7 @@ from commentpulse.llm.line_templates import drop_boilerplate_lines
 from commentpulse.llm.packing import pack_documents
 from commentpulse.llm.quality import quality_verdicts
 from commentpulse.llm.simhash import keep_one_per_group, near_duplicate_groups
+from commentpulse.llm.suffix_dedup import remove_repeated_strings
 from commentpulse.llm.token_counts import section_token_counts
 from tests.llm import plain
 
@@ -144,3 +145,27 @@ def test_boilerplate_lines(spark, docs, empty):
     assert drop_boilerplate_lines(docs).count() == docs.count()
     assert drop_boilerplate_lines(empty).count() == 0
 
+
+
+def test_repeated_strings(spark, docs, texts, empty):
+    rng = random.Random(3)
+    long = [" ".join(rng.choices(["ab", "ç", "def", "g"], k=150)) for _ in range(6)]
+    texts = texts + long + [long[0][50:180] + long[1][:99] + long[1][200:301], long[2] + long[2], long[3][1:], "na" * 80, "x" + "na" * 80, long[4][:100], long[4][:99]]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        raw, gone = (text or "").encode(), set()
+        for s in range(len(raw) - 99):
+            if raw[s:s + 100] in seen:
+                gone |= set(range(s, s + 100))
+            seen.add(raw[s:s + 100])
+        want[i] = (len(raw), len(gone), sum(x - 1 not in gone for x in gone), bytes(b for x, b in enumerate(raw) if x not in gone))
+    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(7, texts[7], 0)], "doc_id int, text string, anchor int").repartition(4)
+    got = [(r.id, (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))) for r in remove_repeated_strings(table).collect()]
+    assert len(got) == len(texts) + 1 and dict(got) == want
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)  # shards of a few rows, so that anchors go on in the next
+    try:
+        assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(table, shard_rows=4).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert remove_repeated_strings(docs).count() == docs.count()
+    assert remove_repeated_strings(empty).count() == 0
