@@ -68,7 +68,8 @@ def _anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         low = np.minimum(low[:width - window], low[window - width:])
     place = (low & PLACE).astype(np.int64)
     first = np.concatenate(([0], np.flatnonzero(place[1:] != place[:-1]) + 1))
-    return first, np.concatenate((first[1:], [len(place)])) - 1, grams[place[first]]
+    # Smallest hashes are small, so they are mixed once more: the bitmap goes by their high bits.
+    return first, np.concatenate((first[1:], [len(place)])) - 1, grams[place[first]] * np.uint64(BASE)
 
 
 def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
