@@ -143,8 +143,12 @@ def _repeats(files: DataFrame, length: int, shard_rows: int) -> DataFrame:
             rows = rows[needed]
             if not len(rows):
                 return [], rows
+            # A row that equals an earlier one of its anchor is repeated as a whole and needs no sorting.
+            copy = rows.duplicated(["anchor", "bytes"]).to_numpy()
+            copies = rows.loc[copy, ["id", "text_hash"]].assign(begin=rows["first"], end=rows["first"] + rows["bytes"].map(len))
+            going_on, rows = going_on[needed][~copy], rows[~copy]
             found, holds_first = _repeated_runs(rows, int(needed[:carried].sum()), length)
-            return [found], rows[going_on[needed] & holds_first]
+            return [copies, found], rows[going_on & holds_first]
 
         for batch in batches:
             held.append(batch)
