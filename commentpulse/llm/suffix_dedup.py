@@ -30,7 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from commentpulse.llm.common import broadcast_if_small, same, stored
+from commentpulse.llm.common import same
 
 GRAM = 32
 #: The low bits of a search key hold the position, so that the leftmost of equal grams is the anchor.
@@ -177,13 +177,15 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             found = [_anchors(_encoded(t.as_py()), length)[2] for t in batch.column("text")]
             yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
-    # At most 2**(BITMAP_BITS - 6) words reach the driver.  A fuller bitmap lets more single anchors pass, and loses none.
-    slot = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
-    words = (rows.select("text").mapInArrow(hashes, "anchor bigint").groupBy("anchor").count().where("count > 1")
-             .groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits"))).toPandas()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-    bitmap[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64)
-    shared_bitmap = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+    # The bitmap has a fixed size and comes in parts of 4 KB.  A fuller one lets more single anchors pass, and loses none.
+    slot = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS) + 1
+    counted = rows.select("text").mapInArrow(hashes, "anchor bigint").groupBy("anchor").count().where("count > 1")
+    parts = (counted.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("at")).repartition("part")
+             .groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).collect())
+    bitmap = np.zeros((1 << BITMAP_BITS - 15, 4096), np.uint8)
+    for part in parts:
+        bitmap[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    shared_bitmap = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared_bitmap.value
@@ -206,8 +208,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     files = rows.mapInArrow(file, f"anchor bigint, id {id_type}, text_hash bigint, first bigint, bytes binary")
     files = files.repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "first")
     ranges = _repeats(files, length, shard_rows).groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
-    ranges = broadcast_if_small(stored(ranges.select(F.col("id").alias("cut_id"), F.col("text_hash").alias("cut_hash"),
-                                                     F.col("ranges.begin").alias("begin"), F.col("ranges.end").alias("end")), "repeated-ranges"), 20_000)
+    # The ranges grow with the texts, so both sides are shuffled at any size.
+    ranges = ranges.select(F.col("id").alias("cut_id"), F.col("text_hash").alias("cut_hash"),
+                           F.col("ranges.begin").alias("begin"), F.col("ranges.end").alias("end")).hint("merge")
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
