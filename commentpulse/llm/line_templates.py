@@ -75,7 +75,8 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     dropped = stored(lines.join(recurring, "template").groupBy("id", "text_hash").agg(F.collect_list("line").alias("dropped")), "boilerplate-lines")
 
     rows = docs.select(F.struct("*").alias("doc"), *key)
-    marked = rows.join(broadcast_if_small(dropped, 20_000), same(rows.id, dropped.id) & (rows.text_hash == dropped.text_hash), "left")
+    # What to drop grows with the texts, so both sides are shuffled at any size.
+    marked = rows.join(dropped.hint("merge"), same(rows.id, dropped.id) & (rows.text_hash == dropped.text_hash), "left")
     cleaned = marked.select("doc", without(F.col("doc").getField(text_col), "dropped").alias("new"))
     columns = [F.col("new.text").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns]
     return cleaned.select(F.struct(*columns).alias("doc"), "new.n_lines", "new.n_dropped")
