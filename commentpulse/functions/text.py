@@ -32,7 +32,7 @@ def strip_token(piece: Column) -> Column:
 
 def is_upper(token: Column) -> Column:
     """At least one cased letter and no lower-case letter."""
-    return (F.upper(token) == token) & (F.lower(token) != token)
+    return token.rlike(r"[\p{Lu}\p{Lt}]") & ~token.rlike(r"\p{Ll}")
 
 
 def clean_tokens(text: Column) -> Column:

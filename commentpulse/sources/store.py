@@ -30,8 +30,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark table (its _SUCCESS marker)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") or path_exists(spark, path.rstrip("/") + "/_spark_metadata")
+    """True when ``path`` holds committed data files; some clusters write no _SUCCESS marker."""
+    fs, hpath, jvm = _fs(spark, path.rstrip("/") + "/{_SUCCESS,_spark_metadata,part-*,*=*}")
+    return bool(fs.globStatus(hpath))
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:

@@ -38,12 +38,13 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options:
 
     Offline the topic is a folder of landed files read with the declared
     schema from the earliest file.  With ``fmt='kafka'`` (needs the Kafka
-    connector; not exercised here) ``options`` carry the servers, topic and
-    ``startingOffsets``, and ``seq``/``event_time`` come from the record's
-    offset and timestamp.
+    connector; not exercised here) ``options`` carry the servers and the topic,
+    and ``seq``/``event_time`` come from the record's offset and timestamp.  A
+    query without committed progress starts from the earliest message, unless
+    ``options`` set ``startingOffsets``.
     """
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").options(**(options or {})).load()
+        raw = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **(options or {})}).load()
         return raw.select((F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
                           F.col("timestamp").alias("event_time"), "value")
     reader = spark.readStream.schema(schemas.RAW_MESSAGES).options(**(options or {}))

@@ -140,3 +140,10 @@ def test_token_valences_match_brute_force(spark, data_dir):
             assert g[0] == tok
             assert g[1] == (tok.lower() in lex_map)
             assert g[2] == pytest.approx(vals[i], abs=1e-12)
+
+
+def test_upper_tokens(spark):
+    from commentpulse.functions.text import is_upper
+    tokens = {"GOOD": True, "𝐆𝐎𝐎𝐃": True, "Aĸ": False, "GOOd": False, "!!": False, "OK2": True, "中": False}
+    rows = spark.createDataFrame([(t,) for t in tokens], "token string")
+    assert {r.token: r.up for r in rows.select("token", is_upper(rows.token).alias("up")).collect()} == tokens
