@@ -17,6 +17,9 @@ result.
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -64,9 +67,20 @@ def _pairs(words: str) -> Column:
     return F.slice(F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))), F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
 
 
+def _once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once per row: a generator keeps the planner from copying it into later filters."""
+    return table.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _terms(table: DataFrame) -> DataFrame:
     """Adds ``pairs`` and ``terms`` (words and pairs) to a table with ``words``."""
-    return table.withColumn("pairs", _pairs("words")).withColumn("terms", F.concat("words", "pairs"))
+    return _once(table, "pairs", _pairs("words")).withColumn("terms", F.concat("words", "pairs"))
+
+
+def _notice_pairs() -> list[str]:
+    """All word pairs of the notices."""
+    words = [re.findall(r"[a-z]+", n.lower()) for own in NOTICES.values() for n in own]
+    return sorted({f"{a} {b}" for w in words for a, b in itertools.pairwise(w)})
 
 
 def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -82,14 +96,15 @@ def _examples(docs: DataFrame, id_col: str, text_col: str, variants: int, backgr
     kept = F.filter("words", lambda w, i: (F.col("variant") == 0) | (F.pmod(F.xxhash64("variant", w, i), F.lit(7)) > 0))
     share = min(1.0, background / max(1, docs.count()))
     sampled = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
-    plain = _paragraphs(sampled, id_col, text_col).where(~F.col("text").rlike(ABOUT_LICENCES)).groupBy("id").agg(F.first("text").alias("text"))
+    plain = _paragraphs(sampled, id_col, text_col).where(~F.col("text").rlike(ABOUT_LICENCES)).groupBy("id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     return drawn.select("label", kept.alias("words")).union(plain.select(F.lit(0.0), _words(F.col("text"))))
 
 
 def _scored(model: PipelineModel, table: DataFrame) -> DataFrame:
     """Adds the class number ``predicted``, its probability and that of class none."""
-    p = model.transform(table).withColumn("p", vector_to_array("probability"))
-    return p.select(*table.columns, F.col("prediction").cast("int").alias("predicted"), F.array_max("p").alias("probability"), F.get("p", 0).alias("p_none"))
+    p = _once(model.transform(table).select(*table.columns, "probability"), "p", vector_to_array("probability"))
+    best = F.array_max("p")
+    return p.select(*table.columns, (F.array_position("p", best) - 1).cast("int").alias("predicted"), best.alias("probability"), F.get("p", 0).alias("p_none"))
 
 
 def fit_licence_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", variants: int = 24,
@@ -117,7 +132,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``similarity`` is the share of a notice's word pairs found in the paragraph, for the notice of the family that fits best.
     """
     model, threshold = fit_licence_model(docs, id_col, text_col, **fit_options)
-    paragraphs = _terms(_paragraphs(docs, id_col, text_col).withColumn("words", _words(F.col("text"))).where(F.size("words") > 1))
+    # A paragraph without any word pair of the notices has a similarity of 0 and needs no prediction.
+    paragraphs = _terms(_once(_paragraphs(docs, id_col, text_col), "words", _words(F.col("text"))))
+    paragraphs = paragraphs.where(F.arrays_overlap("pairs", F.array(*map(F.lit, _notice_pairs()))))
     found = _scored(model, paragraphs).where("predicted > 0 and p_none < 0.5")
     notices = docs.sparkSession.createDataFrame([(CLASSES.index(k), n) for k, own in NOTICES.items() for n in own], "predicted int, notice string")
     notices = (notices.withColumn("words", _words(F.col("notice"))).select("predicted", F.array_distinct(_pairs("words")).alias("own"))
