@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from commentpulse.functions import display
 from commentpulse.operators.ranking import global_rank, top_k
@@ -46,6 +46,41 @@ def chat_sentiment_by_minute(results: DataFrame) -> DataFrame:
                  F.avg("compound").alias("mean_compound")))
 
 
+def sentiment_trend_by_video(results: DataFrame, active_chats: DataFrame, negative_mean: int = -5) -> DataFrame:
+    """Messages and mean compound per video and hour, with a flag on hours that turn negative.
+
+    A video's messages are its comments and those of every live chat found for
+    it.  Messages are summed per source and hour before they meet the videos, so
+    a busy chat is small by then.  Sums are exact: compounds have two decimals.
+    """
+    hourly = (results.where(F.col("source_id").isNotNull() & F.col("kind").isin("comment", "chat"))
+              .groupBy("kind", "source_id", F.date_trunc("hour", "event_time").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("compound").cast("decimal(9,2)")).alias("total")))
+    chats = active_chats.select(F.lit("chat").alias("kind"), F.col("live_chat_id").alias("source_id"), "video_id").distinct()
+    sums = (hourly.join(chats, ["kind", "source_id"], "left")
+            .withColumn("video_id", F.when(F.col("kind") == "comment", F.col("source_id")).otherwise(F.col("video_id")))
+            .where(F.col("video_id").isNotNull())
+            .groupBy("video_id", "hour").agg(F.sum("n").alias("messages"), F.sum("total").alias("total")))
+    negative = F.col("total") <= F.col("messages") * negative_mean
+    before = F.lag(negative).over(Window.partitionBy("video_id").orderBy("hour"))
+    return sums.select("video_id", "hour", "messages", (F.col("total").cast("double") / F.col("messages")).alias("mean_compound"),
+                       (negative & F.coalesce(~before, F.lit(False))).alias("turned_negative"))
+
+
+def duplicate_comment_text(texts: DataFrame, min_threads: int = 3) -> DataFrame:
+    """Comment texts that at least ``min_threads`` threads carried, with thread counts per video.
+
+    Texts that differ only in case or white space are the same; blank ones are left out.
+    """
+    compared = F.trim(F.regexp_replace(F.lower("text"), r"[ \t\n\r\f\x0B]+", " "))
+    carried = (texts.where((F.col("kind") == "comment") & F.col("source_id").isNotNull() & F.col("item_id").isNotNull())
+               .select(compared.alias("text"), F.col("source_id").alias("video_id"), "item_id").where("text <> ''").distinct())
+    repeated = (carried.groupBy("text").agg(F.count_distinct("item_id").alias("total_threads"), F.count_distinct("video_id").alias("videos"))
+                .where(F.col("total_threads") >= min_threads))
+    return (carried.groupBy("text", "video_id").agg(F.count(F.lit(1)).alias("threads")).join(repeated, "text")
+            .select("text", "video_id", "threads", "total_threads", "videos"))
+
+
 def top_negative_videos(by_video: DataFrame, min_comments: int = 20, k: int = 10) -> DataFrame:
     """The k videos with the largest negative share among well-commented ones."""
     ranked = (by_video.where(F.col("comments") >= min_comments)

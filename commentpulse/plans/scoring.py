@@ -12,6 +12,7 @@ from commentpulse.operators.ranking import top_k
 from commentpulse.operators.results import merge_results
 from commentpulse.plans.common import decoded, log, output_path, table, texts, topic, word_lists
 from commentpulse.sources import messages as decode
+from commentpulse.sources.pages import active_chats
 from commentpulse.sources.store import append_new, read_table_current, replace_table
 
 RESULT_CARRY = ["kind", "source_id", "item_id"]
@@ -189,6 +190,16 @@ def chat_sentiment_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.chat_sentiment_by_minute(scored_messages(spark, tables_dir))
 
 
+def sentiment_trend_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mood of each video hour by hour, flagging the hours in which it turns negative."""
+    return reports.sentiment_trend_by_video(scored_messages(spark, tables_dir), active_chats(table(spark, tables_dir, "video_details")))
+
+
+def duplicate_comment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment texts posted by many threads, a sign of spam, with thread counts per video."""
+    return reports.duplicate_comment_text(texts(spark, tables_dir))
+
+
 def top_negative_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_negative_videos(sentiment_by_video(spark, tables_dir))
 
