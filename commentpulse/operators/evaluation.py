@@ -14,27 +14,26 @@ def class_metrics(matrix: DataFrame, classes=(0.0, 1.0, 2.0), label: str = "labe
                   predicted: str = "prediction") -> DataFrame:
     """Support, predicted, correct, precision, recall, F1 and overall accuracy
     per class, from a confusion matrix (a handful of rows)."""
-    spark = matrix.sparkSession
-    cls = spark.createDataFrame([(float(c),) for c in classes], "cls double")
-    per_class = cls.join(matrix, F.col(label) == F.col("cls"), "left").groupBy("cls").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("support"))
-    per_pred = cls.join(matrix, F.col(predicted) == F.col("cls"), "left").groupBy("cls").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("predicted"))
-    correct = cls.join(matrix.where(F.col(label) == F.col(predicted)), F.col(label) == F.col("cls"), "left") \
-        .groupBy("cls").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("correct"))
-    totals = matrix.agg(F.sum("count").alias("total"),
-                        F.sum(F.when(F.col(label) == F.col(predicted), F.col("count"))).alias("right")).first()
-    accuracy = (totals["right"] or 0) / totals["total"] if totals["total"] else None
-    out = per_class.join(per_pred, "cls").join(correct, "cls")
+    # Each count goes to its true class and to its predicted one, so the matrix is read once.
+    right = F.when(F.col(label) == F.col(predicted), F.col("count")).otherwise(0)
+    parts = matrix.select(F.inline(F.array(
+        F.struct(F.col(label).cast("double").alias("cls"), F.col("count").alias("support"), F.lit(0).cast("long").alias("predicted"), right.alias("correct")),
+        F.struct(F.col(predicted).cast("double").alias("cls"), F.lit(0).cast("long").alias("support"), F.col("count").alias("predicted"),
+                 F.lit(0).cast("long").alias("correct")))))
+    wanted = matrix.sparkSession.createDataFrame([(float(c), 0, 0, 0) for c in classes], "cls double, support long, predicted long, correct long")
+    sums = parts.union(wanted).groupBy("cls").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")])
+    whole = Window.partitionBy()  # one row per class
+    total = F.sum("support").over(whole)
+    out = sums.withColumn("accuracy", F.when(total > 0, F.sum("correct").over(whole) / total)).where(F.col("cls").isin(*map(float, classes)))
     precision = F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted"))
     recall = F.when(F.col("support") > 0, F.col("correct") / F.col("support"))
     out = out.select(F.col("cls").alias("label"), F.col("support").cast("long"),
                      F.col("predicted").cast("long"), F.col("correct").cast("long"),
-                     precision.alias("precision"), recall.alias("recall"))
+                     precision.alias("precision"), recall.alias("recall"), "accuracy")
     f1 = F.when(F.col("precision").isNotNull() & F.col("recall").isNotNull()
                 & ((F.col("precision") + F.col("recall")) > 0),
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
-    return out.withColumn("f1", f1).withColumn("accuracy", F.lit(accuracy).cast("double"))
+    return out.select("label", "support", "predicted", "correct", "precision", "recall", f1.alias("f1"), "accuracy")
 
 
 def roc_curve(scored: DataFrame, score: str = "score", positive: str = "positive") -> DataFrame:

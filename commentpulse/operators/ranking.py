@@ -4,38 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from commentpulse.operators.small_tables import bounded_rows
 
-# Partitions of the range-partitioned sort; each holds a slice of the order.
-RANK_PARTITIONS = 64
-_MAX_PARTITIONS = 1_000_000
-
-
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                partitions: int = RANK_PARTITIONS) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based position in ``order`` (which must be a strict total order).
 
     A global ``row_number()`` window would move every row into one task.
     Instead the rows are range-partitioned by the order and sorted inside each
     partition, then written out with a reliable ``checkpoint`` so that the
-    partition layout is fixed; each partition's row count gives its offset
-    (one small row per partition), and a row's rank is its partition offset
-    plus its position inside the partition.
+    partition layout is fixed.  A row's rank is its position inside its
+    partition plus the rows of the partitions before.  These offsets are one
+    small row per shuffle partition, so they can be broadcast at any table size.
     """
-    sorted_df = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     staged = sorted_df.select("*", F.spark_partition_id().alias("__part"),
                               F.monotonically_increasing_id().alias("__mid")).checkpoint(eager=True)
-    counts = bounded_rows(staged.groupBy("__part").count(), _MAX_PARTITIONS, "partition counts")
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["__part"]):
-        offsets[row["__part"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[c for p, o in offsets.items() for c in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
+    up_to_here = F.sum("count").over(Window.orderBy("__part"))
+    offsets = staged.groupBy("__part").count().select("__part", (up_to_here - F.col("count")).alias("__before"))
     # monotonically_increasing_id = (partition << 33) + index inside the partition.
     index = F.col("__mid") - F.shiftleft(F.col("__part").cast("long"), 33)
-    return (staged.select("*", (F.element_at(offset_map, F.col("__part")) + index + 1).alias(rank_col))
-            .drop("__part", "__mid"))
+    return (staged.join(F.broadcast(offsets), "__part")
+            .select(*df.columns, (F.col("__before") + index + 1).alias(rank_col)))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
