@@ -19,13 +19,14 @@ media text):
 5. Punctuation emphasis (see ``functions.scores.emphasis``) is added to the sum
    and to the larger of the positive and negative mass.
 
-Plan shape: tokens are exploded from each text, looked up in the lexicon with
-a broadcast join (the lexicon is a bounded word list; its size is checked) and
-reduced to four sums per text by a map-side partial aggregate, so the token
-work shuffles one small row per text.  The texts meet their sums in one
-shuffled hash join on the key.  The neighbour words needed by the context rule
-are attached to each token from the text's own token array, so no ``lag`` over
-a window is needed and the same code runs inside streaming micro-batches.
+Plan shape: each payload is read once.  Tokens are exploded from each text,
+looked up in the lexicon with a broadcast join (the lexicon is a bounded word
+list; its size is checked) and reduced to one row per text before the shuffle.
+What the result keeps of a text travels with its first token only, so the text
+is neither copied per token nor joined back.  The neighbour words needed by the
+context rule are attached to each token from the text's own token array, so no
+``lag`` over a window is needed and the same code runs inside streaming
+micro-batches.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from commentpulse.functions import scores, text as textfn
-from commentpulse.operators.small_tables import (LEXICON_BROADCAST_ROWS, MODIFIER_ROWS,
-                                                 bounded_rows, maybe_broadcast)
+from commentpulse.operators.small_tables import LEXICON_BROADCAST_ROWS, maybe_broadcast
 
 # Capital emphasis added to an upper-case hit in a mixed-case text.
 CAPS_BOOST = 0.733
@@ -74,18 +74,24 @@ def lexicon_tokens(texts: DataFrame, key="seq", text_col: str = "text") -> DataF
             .select(*keys, F.col("t.pos").cast("int").alias("pos"), "t.token", "t.word", "t.upper"))
 
 
-class ModifierRules:
-    """The modifier list as inlined lookups (it is a small word list)."""
+class WordRules:
+    """Both word lists, read once and ready for any number of scoring runs.
 
-    def __init__(self, modifiers: DataFrame, lexicon: DataFrame):
-        rows = bounded_rows(modifiers.select("token", "role", "weight"), MODIFIER_ROWS, "modifiers")
+    The modifiers are inlined into the plan.  They are the degree words,
+    negators and contrast words of a language, not data, and may be of any
+    length: a word is first looked up in a hash set, and only modifiers go on to
+    the map of weights.
+    """
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
+        self.lexicon = maybe_broadcast(lexicon.select(F.col("token").alias("__word"), F.col("valence").alias("__v0")),
+                                       LEXICON_BROADCAST_ROWS)
         # A modifier word that is itself in the lexicon is a hit, and a visited
-        # hit has no effect; find those few words with a semi join.
-        mod_words = modifiers.select("token")
-        in_lexicon = {r.token for r in bounded_rows(
-            mod_words.join(lexicon.select("token"), "token", "left_semi"), MODIFIER_ROWS, "modifiers")}
+        # hit has no effect.
+        known = lexicon.select("token").distinct().withColumn("known", F.lit(True))
+        rows = modifiers.select("token", "role", "weight").join(known, "token", "left").collect()
         self.context = {r.token: (r.role, float(r.weight)) for r in rows
-                        if r.role in ("degree", "negator") and r.token not in in_lexicon}
+                        if r.role in ("degree", "negator") and not r.known}
         self.contrast = {r.token: float(r.weight) for r in rows if r.role == "contrast"}
         self.words = {r.token for r in rows}
 
@@ -100,17 +106,14 @@ class ModifierRules:
         m = self._map(self.context, lambda v: F.struct(F.lit(v[0]).alias("role"), F.lit(v[1]).alias("weight")))
         if m is None:
             return F.lit(None).cast("string"), F.lit(None).cast("double")
-        hit = F.element_at(m, F.coalesce(word, F.lit("")))
+        hit = F.when(word.isin(*self.context), F.element_at(m, word))
         return hit["role"], hit["weight"]
 
-    def first_contrast(self, words: Column) -> tuple[Column, None]:
+    def first_contrast(self, words: Column) -> Column:
         """1-based position of the first contrast word of a text (null if none)."""
         if not self.contrast:
-            return F.lit(None).cast("int"), None
-        listed = F.array(*[F.lit(w) for w in self.contrast])
-        positions = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(listed, w), i + 1)),
-                             lambda p: p.isNotNull())
-        return F.array_min(positions), None
+            return F.lit(None).cast("int")
+        return F.array_min(F.transform(words, lambda w, i: F.when(w.isin(*self.contrast), i + 1)))
 
     def contrast_weight(self, tokens: Column, first: Column) -> Column:
         """Weight of the contrast word at position ``first`` of the token array."""
@@ -124,39 +127,44 @@ class ModifierRules:
         return word.isin(*sorted(self.words))
 
 
-def _scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                   key, text_col: str) -> DataFrame:
-    """Per token: position, token, lexicon hit and the adjusted valence.
+def word_rules(lexicon: DataFrame, modifiers: DataFrame | WordRules) -> WordRules:
+    """The rules of two word lists; rules that a caller has prepared already are used as they are."""
+    return modifiers if isinstance(modifiers, WordRules) else WordRules(lexicon, modifiers)
+
 
-    Only the key and a few per-text scalars travel with the tokens; the text
-    itself is never copied per token.  Each rule is its own projection so the
-    generated code stays small and every intermediate is computed once.
+def scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | WordRules, key="seq",
+                  text_col: str = "text", carry: list[str] | None = None, keep_tokenless: bool = False) -> DataFrame:
+    """Per token: key, pos, token, word, hit, modifier_hit and adjusted valence.
+
+    The ``carry`` columns are filled on the first row of each text and null on
+    the others.  With ``keep_tokenless``, a text without tokens has one row, with
+    null ``pos``.  Each rule is its own projection so the generated code stays
+    small and every intermediate is computed once.
     """
-    rules = ModifierRules(modifiers, lexicon)
-    keys = _keys(key)
-    with_tokens = _with_token_array(texts, key, text_col, [])
-    contrast_pos, contrast_weight = rules.first_contrast(F.col("__words"))
-    with_tokens = with_tokens.select(*keys, "__tokens", contrast_pos.alias("__contrast_pos"))
+    rules = word_rules(lexicon, modifiers)
+    keys, carry = _keys(key), carry or []
+    with_tokens = _with_token_array(texts, key, text_col, carry)
+    with_tokens = with_tokens.select(*keys, *carry, "__tokens", rules.first_contrast(F.col("__words")).alias("__contrast_pos"))
     exploded = with_tokens.select(
-        *keys,
+        *keys, *carry,
         (F.exists("__tokens", lambda t: t["upper"])
          & ~F.forall("__tokens", lambda t: t["upper"])).alias("__mixed_caps"),
         "__contrast_pos", rules.contrast_weight(F.col("__tokens"), F.col("__contrast_pos")).alias("__contrast_weight"),
         F.explode_outer("__tokens").alias("t"))
     # explode_outer plus this filter, rather than explode: explode would make
     # the optimizer re-tokenise every text for an inferred size filter.
-    exploded = exploded.where(F.col("t").isNotNull())
-    lex = maybe_broadcast(lexicon.select(F.col("token").alias("__word"), F.col("valence").alias("__v0")),
-                          LEXICON_BROADCAST_ROWS)
-    keep = [*keys, "pos", "token", "word", "hit", "modifier_hit"]
+    if not keep_tokenless:
+        exploded = exploded.where(F.col("t").isNotNull())
+    first = F.coalesce(F.col("t.pos"), F.lit(1)) == 1
+    keep = [*keys, *carry, "pos", "token", "word", "hit", "modifier_hit"]
     contrast = ["__contrast_pos", "__contrast_weight"]
     context = {d: [f"__role{d}", f"__weight{d}"] for d in (1, 2, 3)}
     lookups = []
     for d in (1, 2, 3):
         role, weight = rules.context_lookup(F.col(f"t.prev{d}"))
         lookups += [role.alias(f"__role{d}"), weight.alias(f"__weight{d}")]
-    df = exploded.join(lex, F.col("t.word") == F.col("__word"), "left").select(
-        *keys, "__mixed_caps", *contrast,
+    df = exploded.join(rules.lexicon, F.col("t.word") == F.col("__word"), "left").select(
+        *keys, *[F.when(first, F.col(c)).alias(c) for c in carry], "__mixed_caps", *contrast,
         F.col("t.pos").cast("int").alias("pos"), F.col("t.token").alias("token"),
         F.col("t.word").alias("word"), F.col("t.upper").alias("__upper"),
         F.col("__v0").isNotNull().alias("hit"),
@@ -185,44 +193,21 @@ def _scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     return df.select(*keep, F.when(F.col("hit"), adjusted).otherwise(F.lit(0.0)).alias("valence"))
 
 
-def scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  key="seq", text_col: str = "text") -> DataFrame:
-    """Per token: key, pos, token, word, hit, modifier_hit and adjusted valence."""
-    return _scored_tokens(texts, lexicon, modifiers, key, text_col)
-
-
-def token_valences(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+def token_valences(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | WordRules,
                    key="seq", text_col: str = "text") -> DataFrame:
     """Per token: ``(key, pos, token, hit, valence)`` after all context rules."""
     return scored_tokens(texts, lexicon, modifiers, key, text_col).select(
         *_keys(key), "pos", "token", "hit", "valence")
 
 
-def token_sums(tokens: DataFrame, key) -> DataFrame:
-    """Per text: sum of valences, positive and negative mass and zero count.
-
-    A map-side partial aggregate reduces a text's tokens to one small row
-    before the shuffle.  The sums are plain doubles added in token order: a
-    text's tokens are exploded and partially aggregated inside one task.
-    """
-    v = F.col("valence")
-    return tokens.groupBy(*_keys(key)).agg(
-        F.sum(v).alias("__sum"),
-        F.sum(F.when(v > 0, v + 1)).alias("__p"),
-        F.sum(F.when(v < 0, -v + 1)).alias("__n"),
-        F.count(F.when(v == 0, True)).alias("__z"),
-    )
-
-
-def polarity_from_sums(df: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-    """Shares and compound from the ``token_sums`` columns and the text.
+def polarity_from_sums(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Shares and compound from the sums of each text and its emphasis.
 
     Computed in a few projections so each intermediate is evaluated once."""
-    df = df.select(*keep, scores.emphasis(F.col(text_col)).alias("__e"),
-                   F.coalesce(F.col("__sum"), F.lit(0.0)).alias("__s0"),
+    df = df.select(*keep, "__e", F.col("__sum").alias("__s0"),
                    F.coalesce(F.col("__p"), F.lit(0.0)).alias("__p0"),
                    F.coalesce(F.col("__n"), F.lit(0.0)).alias("__n0"),
-                   F.coalesce(F.col("__z"), F.lit(0)).cast("double").alias("__z0"))
+                   F.col("__z").cast("double").alias("__z0"))
     e, s0, p0, n0 = F.col("__e"), F.col("__s0"), F.col("__p0"), F.col("__n0")
     df = df.select(*keep, "__z0",
                    (s0 + F.signum(s0) * e).alias("__s"),
@@ -240,7 +225,7 @@ def polarity_from_sums(df: DataFrame, keep: list[str], text_col: str) -> DataFra
                      scores.round_half_up(s / F.sqrt(s * s + F.lit(scores.COMPOUND_ALPHA)), 4).alias("compound"))
 
 
-def polarity_scores(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+def polarity_scores(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | WordRules,
                     key="seq", text_col: str = "text",
                     carry: list[str] | None = None) -> DataFrame:
     """Per text: ``neg``, ``neu``, ``pos`` shares and ``compound`` (unscaled).
@@ -249,18 +234,29 @@ def polarity_scores(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     included, if listed) are passed through unchanged.  Tokenless texts keep
     their row and score 0.
 
-    Plan: tokens meet the lexicon in a broadcast join and are reduced to four
-    sums per text map-side, so only one small row per text is shuffled for the
-    token work; the texts are shuffled once, by key, to meet their sums.
+    Plan: a text's tokens stay in the task that read it and are reduced there
+    to one row with the four sums and the carried columns.  Only these rows are
+    shuffled.  They are sorted first, so that a text's valences are always added
+    in the order of its words.
     """
     keys = _keys(key)
     carry = [c for c in (carry or []) if c not in keys]
-    cols = keys + [c for c in carry if c != text_col] + [text_col]
-    sums = token_sums(_scored_tokens(texts, lexicon, modifiers, key, text_col), key)
-    # The sums are small; build the hash side from them instead of sorting
-    # both sides of the per-text join.
-    per_text = texts.select(*cols).join(sums.hint("shuffle_hash"), keys, "left")
-    return polarity_from_sums(per_text, [*keys, *carry], text_col)
+    rows = texts.select(*keys, F.col(text_col).alias("__text"), scores.emphasis(F.col(text_col)).alias("__e"),
+                        *([F.struct(*carry).alias("__carried")] if carry else []))
+    carried = ["__carried"] if carry else []
+    tokens = scored_tokens(rows, lexicon, modifiers, key, "__text", ["__e", *carried], keep_tokenless=True)
+    if carry:
+        tokens = tokens.sortWithinPartitions(*keys, "pos")
+    v = F.col("valence")
+    sums = tokens.groupBy(*keys).agg(
+        F.sum(v).alias("__sum"),
+        F.sum(F.when(v > 0, v + 1)).alias("__p"),
+        F.sum(F.when(v < 0, -v + 1)).alias("__n"),
+        F.count(F.when(v == 0, F.col("pos"))).alias("__z"),
+        F.max("__e").alias("__e"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in carried])
+    sums = sums.select("*", *[F.col(f"__carried.{c}").alias(c) for c in carry])
+    return polarity_from_sums(sums, [*keys, *carry])
 
 
 RESULT_COLUMNS = ["negative_percentage", "neutral_percentage", "positive_percentage", "compound", "sentiment"]
@@ -278,7 +274,7 @@ def to_result(scored: DataFrame, key, carry: list[str], text_col: str = "text")
         scores.label_from_compound(F.col("compound")).alias("sentiment"))
 
 
-def sentiment_results(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+def sentiment_results(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | WordRules,
                       key="seq", text_col: str = "text",
                       carry: list[str] | None = None) -> DataFrame:
     """Score texts and project the stored result columns."""

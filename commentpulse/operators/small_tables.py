@@ -1,21 +1,11 @@
-"""Guards for the small side tables that are broadcast or inlined."""
+"""Guard for the small side tables that are broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Upper bounds on side tables that are broadcast to every task.  A table above
-# its bound is joined with a shuffle instead (or refused, where it is inlined).
+# A lexicon above this many rows is joined with a shuffle instead.
 LEXICON_BROADCAST_ROWS = 2_000_000
-MODIFIER_ROWS = 10_000
-
-
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small configuration table, refusing one above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small word list")
-    return rows
 
 
 def maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from commentpulse.session import job_path
 from commentpulse.sources.messages import decode_messages, text_messages
@@ -30,33 +30,14 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return job_path(spark, input_slug(tables_dir), *parts)
 
 
-def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic hash-partitioned by seq (see ``texts``).
-
-    seq is never null; stating it before the exchange keeps the exchange
-    identical in every branch of a plan (joins on seq infer this filter), so
-    Spark reuses one shuffle and parses each payload once.
-    """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit count: adaptive execution would otherwise merge a small
-    # topic back into one task before the (CPU-heavy) decode.
-    return (table(spark, tables_dir, "raw_messages").where(F.col("seq").isNotNull())
-            .repartition(parts, "seq"))
-
-
 def decoded(spark: SparkSession, tables_dir: str, keep_payload: bool = False) -> DataFrame:
-    return decode_messages(topic(spark, tables_dir), keep_payload=keep_payload)
+    """Every topic message decoded where it is read; the topic is not shuffled."""
+    return decode_messages(table(spark, tables_dir, "raw_messages"), keep_payload=keep_payload)
 
 
 def texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text messages, hash-partitioned by seq.
-
-    This is the one exchange of the scoring plan: decoding runs in parallel
-    however the topic files are laid out, and the per-text aggregate and join
-    of the scorer (both keyed by seq) reuse this partitioning instead of
-    shuffling again.
-    """
-    return text_messages(decode_messages(topic(spark, tables_dir)))
+    """Text messages of the topic."""
+    return text_messages(decoded(spark, tables_dir))
 
 
 def word_lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

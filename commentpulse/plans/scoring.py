@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import messages as msg
 from commentpulse.operators import reports, sketches
 from commentpulse.operators.ranking import top_k
 from commentpulse.operators.results import merge_results
-from commentpulse.plans.common import decoded, log, output_path, table, texts, topic, word_lists
+from commentpulse.plans.common import decoded, log, output_path, table, texts, word_lists
 from commentpulse.sources import messages as decode
 from commentpulse.sources.pages import active_chats
 from commentpulse.sources.store import append_new, read_table_current, replace_table
@@ -76,20 +75,19 @@ def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
 
     Returns the counts of scored, skipped and rejected input rows.
     """
-    # Results, rejects and counts all read the decoded topic: keep it for the
-    # run (decoding is deterministic, so a lost block is simply recomputed).
-    dec = decode.decode_messages(raw, keep_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
-        append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
-        append_new(decode.reject_messages(dec), rejects_path, ["seq"])
-        if not report:
-            return {}
-        counts = {r["status"]: r["count"] for r in dec.groupBy("status").count().collect()}
-    finally:
-        dec.unpersist()
-    summary = {"scored": counts.get("ok", 0), "skipped": counts.get("skipped", 0),
-               "rejected": counts.get("malformed", 0) + counts.get("bad_text", 0)}
+    # The rows are counted while the results are written.
+    seen = Observation()
+    statuses = ("ok", "skipped", "malformed", "bad_text")
+    dec = decode.decode_messages(raw)
+    if report:
+        dec = dec.observe(seen, *[F.count(F.when(F.col("status") == s, True)).alias(s) for s in statuses])
+    results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
+    append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
+    append_new(decode.reject_messages(decode.decode_messages(raw, keep_payload=True)), rejects_path, ["seq"])
+    if not report:
+        return {}
+    counts = seen.get
+    summary = {"scored": counts["ok"], "skipped": counts["skipped"], "rejected": counts["malformed"] + counts["bad_text"]}
     log.info("score_messages: %s", summary)
     return summary
 
@@ -98,7 +96,7 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scoring job and return the results table."""
     lexicon, modifiers = word_lists(spark, tables_dir)
     results_path = output_path(spark, tables_dir, "results")
-    run_score_messages(spark, topic(spark, tables_dir), lexicon, modifiers,
+    run_score_messages(spark, table(spark, tables_dir, "raw_messages"), lexicon, modifiers,
                        results_path, output_path(spark, tables_dir, "rejects"))
     return spark.read.parquet(results_path)
 
@@ -133,14 +131,11 @@ def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the message text the word lists recognise, per kind."""
     lexicon, modifiers = word_lists(spark, tables_dir)
-    t = texts(spark, tables_dir)
-    per_text = (lex.scored_tokens(t, lexicon, modifiers)
-                .groupBy("seq")
-                .agg(F.count(F.lit(1)).alias("tokens"),
-                     F.count(F.when(F.col("hit"), True)).alias("hits"),
-                     F.count(F.when(F.col("modifier_hit"), True)).alias("modifier_hits")))
-    joined = t.select("seq", "kind").join(per_text, "seq", "left").na.fill(0, ["tokens", "hits", "modifier_hits"])
-    return (joined.groupBy("kind")
+    tokens = lex.scored_tokens(texts(spark, tables_dir), lexicon, modifiers, key=["seq", "kind"], keep_tokenless=True)
+    per_text = tokens.groupBy("seq", "kind").agg(
+        F.count("pos").alias("tokens"), F.count(F.when(F.col("hit"), True)).alias("hits"),
+        F.count(F.when(F.col("modifier_hit"), True)).alias("modifier_hits"))
+    return (per_text.groupBy("kind")
             .agg(F.count(F.lit(1)).alias("texts"), F.sum("tokens").alias("tokens"),
                  F.sum("hits").alias("hits"), F.sum("modifier_hits").alias("modifier_hits"),
                  F.count(F.when(F.col("hits") == 0, True)).alias("texts_without_hit"))
