@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from commentpulse.functions import text as textfn
+from commentpulse.operators.ranking import global_rank
 
 # Hash buckets of the hashed classifiers' term-frequency stage.
 HASH_BUCKETS = 262_144
@@ -71,11 +72,12 @@ def idf_weights(counts: DataFrame, n_docs: int, term_col: str, id_col: str,
                 min_doc_freq: int = 0) -> DataFrame:
     """``count * ln((n + 1) / (df + 1))``, zero for terms in fewer than
     ``min_doc_freq`` documents.  The document frequency is an aggregate per
-    term (map-side combined), met by the rows in one join."""
+    term (map-side combined).  There are at most as many terms as hash buckets or
+    vocabulary entries, so they are broadcast, and a common term's rows stay spread."""
     df = counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(float(n_docs)) + 1) / (F.col("df") + 1))
     weight = F.when(F.col("df") >= min_doc_freq, F.col("count") * idf).otherwise(F.lit(0.0))
-    return counts.join(df, term_col).select(id_col, term_col, weight.alias("weight"))
+    return counts.join(F.broadcast(df), term_col).select(id_col, term_col, weight.alias("weight"))
 
 
 def vocabulary_term_counts(words: DataFrame, id_col: str = "row_id",
@@ -83,15 +85,15 @@ def vocabulary_term_counts(words: DataFrame, id_col: str = "row_id",
     """Vocabulary term counts per row, as ``CountVectorizer`` makes them.
 
     The vocabulary is every term, capped at the ``vocabulary_size`` terms of
-    highest total count (a distributed top-k).  ``df`` is the number of rows
+    highest total count, and so small enough to be broadcast.  ``df`` is the number of rows
     containing the term.
     """
     per_row = (words.where(F.col("words").isNotNull())
                .select(id_col, F.explode("words").alias("term"))
                .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
     per_term = per_row.groupBy("term").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
-    vocab = per_term.orderBy(F.col("total").desc(), F.col("term").asc()).limit(vocabulary_size)
-    return per_row.join(vocab.select("term", "df"), "term").select(id_col, "term", "count", "df")
+    vocab = global_rank(per_term, [F.col("total").desc(), F.col("term").asc()]).where(F.col("rank") <= vocabulary_size)
+    return per_row.join(F.broadcast(vocab.select("term", "df")), "term").select(id_col, "term", "count", "df")
 
 
 def label_index(rows: DataFrame, col: str = LABEL_COLUMN) -> DataFrame:

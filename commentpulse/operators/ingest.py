@@ -1,9 +1,9 @@
 """Joins and unions of the ingest graph: videos -> comments, videos -> chats ->
 messages, and the keyless JSON message stream the producers publish.
 
-Join strategy is left to adaptive execution: it measures each side at run
-time, broadcasts a side only when it is below the broadcast threshold, and
-splits skewed partitions (the hot video or chat) otherwise.
+One video or chat may hold a large share of all items.  Where items meet their
+video or chat, a salt from the item's own id therefore joins the key, and the
+short list of ids is repeated once per salt.
 """
 
 from __future__ import annotations
@@ -19,6 +19,18 @@ def latest(value: Column | str, *order: str) -> Column:
     return F.max_by(v, F.struct(*[F.col(o) for o in order]))
 
 
+#: Parts into which the comments of one video, or the messages of one chat, are dealt.
+SALTS = 64
+
+
+def _salt(item_id: str) -> Column:
+    return F.pmod(F.xxhash64(item_id), F.lit(SALTS)).cast("int").alias("salt")
+
+
+def _for_each_salt(ids: DataFrame) -> DataFrame:
+    return ids.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+
+
 def video_comments(search_pages: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """Each video found by search with the comments fetched for it.
 
@@ -28,13 +40,15 @@ def video_comments(search_pages: DataFrame, comment_pages: DataFrame) -> DataFra
     """
     videos = pages.search_videos(search_pages).select("video_id").distinct()
     threads = pages.comment_threads(comment_pages)
-    per_pair = (threads.join(videos, "video_id", "left_semi")
-                .groupBy("video_id", "comment_id")
+    per_pair = (threads.select("*", _salt("comment_id"))
+                .join(_for_each_salt(videos), ["video_id", "salt"], "left_semi")
+                .groupBy("video_id", "salt", "comment_id")
                 .agg(latest("text", "fetched_at", "poll_id").alias("text"),
-                     F.count(F.lit(1)).alias("polls")))
-    return (videos.join(per_pair, "video_id", "left")
-            .select("video_id", "comment_id", "text",
-                    F.coalesce(F.col("polls"), F.lit(0)).alias("polls")))
+                     F.count(F.lit(1)).alias("polls")).drop("salt"))
+    without = (videos.join(threads.select("video_id").distinct(), "video_id", "left_anti")
+               .select("video_id", F.lit(None).cast("string").alias("comment_id"),
+                       F.lit(None).cast("string").alias("text"), F.lit(0).cast("bigint").alias("polls")))
+    return per_pair.unionByName(without)
 
 
 def current_chats(video_details: DataFrame) -> DataFrame:
@@ -46,11 +60,12 @@ def current_chats(video_details: DataFrame) -> DataFrame:
 def video_chat(video_details: DataFrame, chat_pages: DataFrame) -> DataFrame:
     """Follow each video to its current chat and on to the chat's messages."""
     chats = current_chats(video_details)
-    messages = (pages.chat_messages(chat_pages)
-                .join(chats.select("live_chat_id").distinct(), "live_chat_id", "left_semi")
-                .groupBy("live_chat_id", "message_id")
+    messages = (pages.chat_messages(chat_pages).select("*", _salt("message_id"))
+                .join(_for_each_salt(chats.select("live_chat_id").distinct()), ["live_chat_id", "salt"], "left_semi")
+                .groupBy("live_chat_id", "salt", "message_id")
                 .agg(latest("text", "fetched_at", "poll_id").alias("text")))
-    return chats.join(messages, "live_chat_id").select("video_id", "message_id", "live_chat_id", "text")
+    return (_for_each_salt(chats).join(messages, ["live_chat_id", "salt"])
+            .select("video_id", "message_id", "live_chat_id", "text"))
 
 
 def to_json_bytes(*cols: str) -> Column:
@@ -92,31 +107,33 @@ def live_chat_capture(video_details: DataFrame, chat_pages: DataFrame) -> DataFr
     return stubs.unionByName(chats)
 
 
-def latest_comment_threads(threads: DataFrame) -> DataFrame:
-    """One current row per comment thread from overlapping polls.
+def merge_items(state: DataFrame | None, items: DataFrame, item_id: str, source_id: str) -> DataFrame:
+    """Merge page items into the current row of each ``item_id``.
 
-    Takes ``comment_threads`` rows (or the stored occurrences).  Idempotent
-    and order-free: every column is an order-insensitive aggregate.
+    The row holds what later merges need: the newest occurrence, the first and
+    last time seen, the number of polls and the smallest and largest text.  All
+    are order-free aggregates, so pages may be merged in any order and split.
+    ``items`` must leave out pages merged before, or ``polls`` counts them again.
     """
-    return (threads.where(F.col("comment_id").isNotNull())
-            .groupBy("comment_id")
-            .agg(latest("video_id", "fetched_at", "poll_id").alias("video_id"),
-                 latest("text", "fetched_at", "poll_id").alias("text"),
-                 F.min("fetched_at").alias("first_seen"),
-                 F.max("fetched_at").alias("last_seen"),
-                 F.count(F.lit(1)).alias("polls"),
-                 (F.count_distinct("text") > 1).alias("edited")))
-
-
-def latest_chat_messages(messages: DataFrame) -> DataFrame:
-    """One row per live chat message id from overlapping chat polls."""
-    return (messages.where(F.col("message_id").isNotNull())
-            .groupBy("message_id")
-            .agg(latest("live_chat_id", "fetched_at", "poll_id").alias("live_chat_id"),
-                 latest("text", "fetched_at", "poll_id").alias("text"),
-                 F.min("fetched_at").alias("first_seen"),
-                 F.max("fetched_at").alias("last_seen"),
-                 F.count(F.lit(1)).alias("polls")))
+    rows = items.where(F.col(item_id).isNotNull()).select(
+        item_id, F.struct("fetched_at", "poll_id", "pos", source_id, "text").alias("newest"),
+        F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"),
+        F.lit(1).cast("bigint").alias("polls"), F.col("text").alias("low_text"), F.col("text").alias("high_text"))
+    rows = rows if state is None else state.unionByName(rows)
+    return rows.groupBy(item_id).agg(
+        F.max("newest").alias("newest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("polls").alias("polls"), F.min("low_text").alias("low_text"), F.max("high_text").alias("high_text"))
+
+
+def latest_comment_threads(merged: DataFrame) -> DataFrame:
+    """One current row per comment thread, from ``merge_items``."""
+    return merged.select("comment_id", "newest.video_id", "newest.text", "first_seen", "last_seen", "polls",
+                         F.coalesce(F.col("low_text") != F.col("high_text"), F.lit(False)).alias("edited"))
+
+
+def latest_chat_messages(merged: DataFrame) -> DataFrame:
+    """One current row per live chat message, from ``merge_items``."""
+    return merged.select("message_id", "newest.live_chat_id", "newest.text", "first_seen", "last_seen", "polls")
 
 
 def poll_overlap(threads: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from commentpulse.functions import scores, text as textfn
 from commentpulse.operators.small_tables import LEXICON_BROADCAST_ROWS, maybe_broadcast
 
+# Raise this whenever a rule below changes: stored results are kept per version.
+RULES_VERSION = 1
 # Capital emphasis added to an upper-case hit in a mixed-case text.
 CAPS_BOOST = 0.733
 # Weights of a degree word 1, 2 and 3 places back.

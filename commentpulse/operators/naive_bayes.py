@@ -4,7 +4,8 @@ For class c: prior = ln((n_c + 1) / (n + C)); for bucket j,
 theta = ln((w_cj + 1) / (w_c + B)) with w_cj the summed TF-IDF weights of class
 c in bucket j and w_c their total; a row scores prior + sum(weight * theta).
 Everything is a group-by over (class, bucket) rows -- the model is never
-materialised as a dense matrix.
+materialised as a dense matrix.  Tables with one row per bucket are bounded by
+the number of buckets and broadcast.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def term_scores(training: DataFrame, holdout: DataFrame, buckets: int = feat.HAS
     n = training.count()
     df = train_counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     idf = df.select("bucket", F.log((F.lit(float(n)) + 1) / (F.col("df") + 1)).alias("idf"))
-    train_w = (train_counts.join(idf, "bucket")
+    train_w = (train_counts.join(F.broadcast(idf), "bucket")
                .join(training.select("review_id", "label"), "review_id")
                .select("label", "bucket", (F.col("count") * F.col("idf")).alias("w")))
     w_cj = train_w.groupBy("label", "bucket").agg(F.sum("w").alias("w_cj"))
@@ -39,9 +40,9 @@ def term_scores(training: DataFrame, holdout: DataFrame, buckets: int = feat.HAS
                / F.lit(w_c.get(float(c), 0.0) + buckets * SMOOTHING)) - F.lit(base[c])).alias(f"lift{c}")
         for c in CLASS_NAMES])
     hold_counts = feat.hashed_term_counts(feat.tokenize_words(holdout.select("review_id", "text")), buckets=buckets)
-    hold_w = hold_counts.join(idf, "bucket", "left").select(
+    hold_w = hold_counts.join(F.broadcast(idf), "bucket", "left").select(
         "review_id", "bucket", (F.col("count") * F.coalesce(F.col("idf"), F.log(F.lit(float(n) + 1)))).alias("w"))
-    sums = (hold_w.join(lift, "bucket", "left")
+    sums = (hold_w.join(F.broadcast(lift), "bucket", "left")
             .groupBy("review_id")
             .agg(F.sum("w").alias("w_total"),
                  *[F.sum(F.col("w") * F.coalesce(F.col(f"lift{c}"), F.lit(0.0))).alias(f"s{c}") for c in CLASS_NAMES]))

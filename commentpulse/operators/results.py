@@ -33,6 +33,6 @@ def merge_results(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     merged = (rows.groupBy(*IDENTITY, "__solo")
               .agg(F.max(F.struct("seq", *RESULT_VALUES)).alias("w"),
                    F.min("first_seq").alias("first_seq"),
-                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("texts")))).alias("texts")))
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_set("texts")))).alias("texts")))
     return merged.select(F.col("w.seq").alias("seq"), *IDENTITY, *[F.col(f"w.{c}").alias(c) for c in RESULT_VALUES],
                          "first_seq", "texts")

@@ -7,8 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentpulse.operators.lexicon import RULES_VERSION
 from commentpulse.session import job_path
 from commentpulse.sources.messages import decode_messages, text_messages
+from commentpulse.sources.store import content_version
 from commentpulse.sources.tables import read_table
 
 log = logging.getLogger("commentpulse")
@@ -40,5 +42,10 @@ def texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_messages(decoded(spark, tables_dir))
 
 
+def rules_version(spark: SparkSession, tables_dir: str) -> str:
+    """Names the scoring rules and word lists that stored results were made with."""
+    return f"rules-{RULES_VERSION}-{content_version(*word_lists(spark, tables_dir))}"
+
+
 def word_lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, tables_dir, "lexicon"), table(spark, tables_dir, "modifiers")

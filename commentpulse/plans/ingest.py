@@ -8,7 +8,7 @@ from commentpulse.operators import ingest as ing
 from commentpulse.operators import lexicon as lex
 from commentpulse.plans.common import output_path, table, word_lists
 from commentpulse.sources import pages
-from commentpulse.sources.store import append_new
+from commentpulse.sources.store import append_new, current_version, replace_tables
 
 
 def search_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,30 +79,37 @@ def live_chat_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _merged_occurrences(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Upsert page occurrences into a keyed table and read it back."""
-    append_new(rows, path, keys)
-    return spark.read.parquet(path)
+def merge_pages(items: DataFrame, root: str, item_id: str, source_id: str) -> DataFrame:
+    """Merge page items into the table at ``root``, keyed by ``item_id``, and read it back.
 
+    The table and the list of merged polls change together, in one step.  Pages
+    merged before are recognised by their ``poll_id`` and left out.
+    """
+    spark = items.sparkSession
+    state, polls, current = None, None, current_version(spark, root)
+    if current:
+        state, polls = spark.read.parquet(f"{current}/items"), spark.read.parquet(f"{current}/polls")
+        items = items.join(polls, "poll_id", "left_anti")
+        if items.isEmpty():
+            return state
+    new_polls = items.select("poll_id").distinct()
+    merged = ing.merge_items(state, items, item_id, source_id)
+    current = replace_tables({"items": merged, "polls": polls.union(new_polls) if polls else new_polls}, root)
+    return spark.read.parquet(f"{current}/items")
 
-def latest_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per comment thread, merged from overlapping polls.
 
-    Occurrences are stored keyed by (poll_id, pos), so merging the same pages
-    again adds nothing; the thread table is an order-free aggregate of them.
-    """
+def latest_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per comment thread, merged from overlapping polls."""
     threads = pages.comment_threads(table(spark, tables_dir, "comment_pages"))
-    stored = _merged_occurrences(spark, threads, output_path(spark, tables_dir, "thread_occurrences"),
-                                 ["poll_id", "pos"])
-    return ing.latest_comment_threads(stored)
+    return ing.latest_comment_threads(
+        merge_pages(threads, output_path(spark, tables_dir, "threads"), "comment_id", "video_id"))
 
 
 def latest_chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per live chat message id, merged from overlapping polls."""
-    msgs = pages.chat_messages(table(spark, tables_dir, "chat_pages"))
-    stored = _merged_occurrences(spark, msgs, output_path(spark, tables_dir, "chat_occurrences"),
-                                 ["poll_id", "pos"])
-    return ing.latest_chat_messages(stored)
+    """One current row per live chat message, merged from overlapping polls."""
+    messages = pages.chat_messages(table(spark, tables_dir, "chat_pages"))
+    return ing.latest_chat_messages(
+        merge_pages(messages, output_path(spark, tables_dir, "chat_messages"), "message_id", "live_chat_id"))
 
 
 def poll_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,11 +126,13 @@ def sentiment_by_search_query(spark: SparkSession, tables_dir: str) -> DataFrame
                 .where(F.col("comment_id").isNotNull())
                 .select("video_id", "comment_id", F.coalesce(F.col("text"), F.lit("")).alias("text")))
     scored = lex.polarity_scores(comments, lexicon, modifiers, key=["video_id", "comment_id"])
-    per_query = (query_videos.join(scored, "video_id")
-                 .groupBy("query")
-                 .agg(F.count(F.lit(1)).alias("comments"),
-                      F.avg(F.col("compound") * 100).alias("mean_compound"),
-                      F.avg(F.when(F.col("compound") <= -0.05, 1.0).otherwise(0.0)).alias("negative_share")))
+    # Comments are summed per video first, so a video with very many of them joins as one row.
+    per_video = scored.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("compound") * 100).alias("compound"),
+        F.count(F.when(F.col("compound") <= -0.05, True)).alias("negative"))
+    per_query = (query_videos.join(per_video, "video_id").groupBy("query")
+                 .agg(F.sum("n").alias("comments"), (F.sum("compound") / F.sum("n")).alias("mean_compound"),
+                      (F.sum("negative") / F.sum("n")).alias("negative_share")))
     videos = query_videos.groupBy("query").agg(F.count(F.lit(1)).alias("videos"))
     return (videos.join(per_query, "query", "left")
             .select("query", "videos", F.coalesce(F.col("comments"), F.lit(0)).alias("comments"),

@@ -9,10 +9,10 @@ from commentpulse.operators import messages as msg
 from commentpulse.operators import reports, sketches
 from commentpulse.operators.ranking import top_k
 from commentpulse.operators.results import merge_results
-from commentpulse.plans.common import decoded, log, output_path, table, texts, word_lists
+from commentpulse.plans.common import decoded, log, output_path, rules_version, table, texts, word_lists
 from commentpulse.sources import messages as decode
 from commentpulse.sources.pages import active_chats
-from commentpulse.sources.store import append_new, read_table_current, replace_table
+from commentpulse.sources.store import append_new, current_version, read_table_current, replace_table
 
 RESULT_CARRY = ["kind", "source_id", "item_id"]
 RESULT_OUTPUT = ["seq", "kind", "source_id", "item_id", "text", "negative_percentage",
@@ -69,7 +69,7 @@ def sentiment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                       results_path: str, rejects_path: str, report: bool = True) -> dict[str, int]:
+                       results_path: str, rejects_path: str) -> dict[str, int]:
     """The batch scoring job: decode, validate, score, append results keyed by
     seq and quarantine rejects, in one run.  Rerunning adds no rows.
 
@@ -78,14 +78,10 @@ def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
     # The rows are counted while the results are written.
     seen = Observation()
     statuses = ("ok", "skipped", "malformed", "bad_text")
-    dec = decode.decode_messages(raw)
-    if report:
-        dec = dec.observe(seen, *[F.count(F.when(F.col("status") == s, True)).alias(s) for s in statuses])
+    dec = decode.decode_messages(raw).observe(seen, *[F.count(F.when(F.col("status") == s, True)).alias(s) for s in statuses])
     results = lex.sentiment_results(decode.text_messages(dec), lexicon, modifiers, carry=RESULT_CARRY)
     append_new(results.select(*RESULT_OUTPUT), results_path, ["seq"])
     append_new(decode.reject_messages(decode.decode_messages(raw, keep_payload=True)), rejects_path, ["seq"])
-    if not report:
-        return {}
     counts = seen.get
     summary = {"scored": counts["ok"], "skipped": counts["skipped"], "rejected": counts["malformed"] + counts["bad_text"]}
     log.info("score_messages: %s", summary)
@@ -95,18 +91,25 @@ def run_score_messages(spark: SparkSession, raw: DataFrame, lexicon: DataFrame,
 def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scoring job and return the results table."""
     lexicon, modifiers = word_lists(spark, tables_dir)
-    results_path = output_path(spark, tables_dir, "results")
+    version = rules_version(spark, tables_dir)
+    results_path = output_path(spark, tables_dir, "results", version)
     run_score_messages(spark, table(spark, tables_dir, "raw_messages"), lexicon, modifiers,
-                       results_path, output_path(spark, tables_dir, "rejects"))
+                       results_path, output_path(spark, tables_dir, "rejects", version))
     return spark.read.parquet(results_path)
 
 
+def upsert_results(batch: DataFrame, root: str) -> DataFrame:
+    """Merge a batch of scored results into the table at ``root`` and read it back."""
+    spark = batch.sparkSession
+    state = read_table_current(spark, root) if current_version(spark, root) else None
+    replace_table(merge_results(state, batch), root)
+    return read_table_current(spark, root)
+
+
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge scored messages into the identity-keyed results table."""
-    root = output_path(spark, tables_dir, "results_by_identity")
-    merged = merge_results(None, sentiment_results(spark, tables_dir))
-    replace_table(merged, root)
-    stored = read_table_current(spark, root)
+    stored = upsert_results(sentiment_results(spark, tables_dir),
+                            output_path(spark, tables_dir, "results_by_identity", rules_version(spark, tables_dir)))
     return stored.select(*RESULT_OUTPUT, "first_seq", F.size("texts").cast("long").alias("versions"))
 
 
@@ -123,7 +126,7 @@ def chat_predictions_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The console report block of every scored message, written keyed by seq
     (the batch form of printing each scored message)."""
-    path = output_path(spark, tables_dir, "text_report")
+    path = output_path(spark, tables_dir, "text_report", rules_version(spark, tables_dir))
     append_new(reports.text_report(sentiment_results(spark, tables_dir)), path, ["seq"])
     return spark.read.parquet(path)
 

@@ -14,14 +14,15 @@ from commentpulse.functions.scores import class_from_compound
 from commentpulse.operators import evaluation as ev
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import models as mdl
-from commentpulse.plans.common import output_path, table, texts, word_lists
+from commentpulse.plans.common import output_path, rules_version, table, texts, word_lists
 from commentpulse.plans.scoring import RESULT_OUTPUT, sentiment_results
 from commentpulse.sources import messages as decode
-from commentpulse.sources.store import append_new, has_data, path_exists
+from commentpulse.sources.store import append_new, content_version, path_exists
 
 
-def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return output_path(spark, tables_dir, "models", name)
+def model_path(spark: SparkSession, tables_dir: str, name: str, labels: str = "labelled_texts") -> str:
+    """Where a model is saved; changed labels give a new place and so a new model."""
+    return output_path(spark, tables_dir, "models", f"{name}-{content_version(table(spark, tables_dir, labels))}")
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _vocabulary_rows(spark: SparkSession, tables_dir: str):
 
 
 def vocabulary_lr_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
-    path = model_path(spark, tables_dir, "vocabulary_lr")
+    path = model_path(spark, tables_dir, "vocabulary_lr", "labelled_tokens")
     if refit or not path_exists(spark, path + "/metadata"):
         training, _ = _vocabulary_rows(spark, tables_dir)
         return mdl.fit_and_save(mdl.vocabulary_lr_pipeline(), training, path)
@@ -104,7 +105,7 @@ def chat_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     chats = decode.chat_only_messages(decode.decode_messages(table(spark, tables_dir, "raw_messages")))
     out = model.transform(chats).select("seq", "live_chat_id", "message_id", F.col("text").alias("comment_text"),
                                         F.col("prediction").alias("analysis_result"))
-    path = output_path(spark, tables_dir, "chat_predictions")
+    path = output_path(spark, tables_dir, "chat_predictions", content_version(_reviews(spark, tables_dir)))
     append_new(out, path, ["seq"])
     return spark.read.parquet(path)
 
@@ -114,7 +115,7 @@ def combined_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = mdl.first_stage_params(hashed_lr_model(spark, tables_dir))
     param_map = F.create_map(*[c for k, v in sorted(params.items()) for c in (F.lit(k), F.lit(v))])
     out = sentiment_results(spark, tables_dir).withColumn("params", param_map)
-    path = output_path(spark, tables_dir, "combined_results")
+    path = output_path(spark, tables_dir, "combined_results", rules_version(spark, tables_dir), content_version(_reviews(spark, tables_dir)))
     append_new(out, path, ["seq"])
     return spark.read.parquet(path).select(*RESULT_OUTPUT, "params")
 

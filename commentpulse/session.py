@@ -30,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "commentpulse",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Spark removes a checkpointed table once nothing refers to it.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -1,7 +1,10 @@
 """Result stores on plain Parquet folders.
 
-* ``append_new``      -- append rows whose key is not stored yet, so a rerun or
-                         a re-delivered micro-batch adds nothing;
+* ``append_new``      -- append rows whose key is not stored yet, so a rerun
+                         adds nothing;
+* ``write_batch``     -- write a micro-batch of a stream to a folder of its own,
+                         so a re-delivered one adds nothing; ``read_batches``
+                         reads them all;
 * ``replace_table``   -- write a new version of a table and switch readers to
                          it with one atomic rename of a pointer file;
 * ``read_table_current`` -- read the version the pointer names.
@@ -12,6 +15,7 @@ The MongoDB and Kafka sinks of a deployment take the same DataFrames through
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -51,23 +55,58 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet")
     fresh.dropDuplicates(keys).write.mode("append").format(fmt).save(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Store one micro-batch of the running streaming query below ``path``.
+
+    Its cost does not depend on what is stored already.  The batch appears in one
+    rename under the query's id and its own number; a batch that is there already
+    was delivered again and is left as it is.  The id lives in the query's
+    checkpoint: a query that starts afresh needs a fresh store.
+    """
+    spark = df.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    target, staged = f"{path.rstrip('/')}/batch={query}-{batch_id}", f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    if path_exists(spark, target):
+        return
+    df.write.format(fmt).save(staged)
+    fs, hpath, jvm = _fs(spark, staged)
+    if not fs.rename(hpath, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {staged} to {target}")
+
+
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """All rows that ``write_batch`` stored at ``path``."""
+    return spark.read.format(fmt).load(path).drop("batch")
+
+
+#: Versions of each table that this process wrote and has not removed, oldest first.
+_written: dict[str, list[str]] = {}
+KEPT_VERSIONS = 3
+
+
 def _pointer(root: str) -> str:
     return root.rstrip("/") + "/_CURRENT"
 
 
 def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``root`` and point readers at it.
+    """Write ``df`` as a new version under ``root`` and point readers at it (see ``replace_tables``)."""
+    return replace_tables({"": df}, root, fmt)
+
+
+def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> str:
+    """Write tables as the folders of one new version under ``root`` and point readers at it.
 
     The data goes to a fresh version folder first; only after that write has
     committed is the pointer file replaced, by writing a temporary file and
     renaming it over the old one.  Readers therefore see the old version or
-    the new one, never a partial rewrite.  Old versions are left in place for
-    readers still holding them.
+    the new one, never a partial rewrite.  The last few versions stay for readers
+    still holding them; older ones that this process wrote are removed.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{version}"
-    df.write.format(fmt).save(target)
+    for name, df in tables.items():
+        df.write.format(fmt).save(f"{target}/{name}".rstrip("/"))
     fs, _, jvm = _fs(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_CURRENT.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
@@ -83,6 +122,10 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     arr = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     arr[0] = overwrite
     fc.rename(tmp, pointer, arr)
+    versions = _written.setdefault(root.rstrip("/"), [])
+    versions.append(target)
+    while len(versions) > KEPT_VERSIONS:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(versions.pop(0)), True)
     return target
 
 
@@ -107,3 +150,13 @@ def read_table_current(spark: SparkSession, root: str, schema=None, fmt: str = "
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def content_version(*tables: DataFrame) -> str:
+    """A short name for the contents of small tables, whatever the order of their rows.
+
+    Results that depend on these tables are stored under it, so that a change
+    gives new results instead of the stored ones.
+    """
+    parts = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha1(repr([tuple(p) for p in parts]).encode()).hexdigest()[:12]

@@ -15,10 +15,10 @@ from commentpulse.operators import features as feat
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import models as mdl
 from commentpulse.operators.ranking import top_k
-from commentpulse.plans.scoring import RESULT_CARRY, RESULT_OUTPUT, run_score_messages
+from commentpulse.plans.scoring import RESULT_CARRY, RESULT_OUTPUT
 from commentpulse.sources import messages as decode
 from commentpulse.sources import pages
-from commentpulse.sources.store import append_new, has_data, read_table_current, replace_table
+from commentpulse.sources.store import read_table_current, replace_table, write_batch
 
 log = logging.getLogger("commentpulse.streaming")
 
@@ -32,25 +32,52 @@ LATENESS = "6 hours"
 WRITE_ATTEMPTS = 3
 
 
+def _first_start(spark: SparkSession, checkpoint: str, start: str) -> int | None:
+    """When a file consumer first started at the latest position, in milliseconds; None if it began with the earliest file.
+
+    The time is that of a marker file beside the consumer's progress, so it
+    outlives restarts and comes from the clock of the store.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = spark._jvm.org.apache.hadoop.fs.Path(root, "_started_at_latest")
+    if not fs.exists(marker):
+        if start == "earliest" or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(root, "metadata")):
+            return None
+        fs.create(marker, False).close()
+    return fs.getFileStatus(marker).getModificationTime()
+
+
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, start: str = "earliest",
+               checkpoint: str | None = None) -> DataFrame:
     """The message topic as a stream of ``(seq, event_time, value)``.
 
     Offline the topic is a folder of landed files read with the declared
-    schema from the earliest file.  With ``fmt='kafka'`` (needs the Kafka
-    connector; not exercised here) ``options`` carry the servers and the topic,
-    and ``seq``/``event_time`` come from the record's offset and timestamp.  A
-    query without committed progress starts from the earliest message, unless
-    ``options`` set ``startingOffsets``.
+    schema.  With ``fmt='kafka'`` (needs the Kafka connector; not exercised here)
+    ``options`` carry the servers and the topic, and ``seq``/``event_time`` come
+    from the record's offset and timestamp.
+
+    ``start`` counts only for a consumer without progress: ``earliest`` begins
+    with the first message, ``latest`` with those that arrive from now on.  For
+    files, ``latest`` needs the ``checkpoint`` folder that the query will use.
     """
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start is earliest or latest, not {start}")
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **(options or {})}).load()
+        raw = spark.readStream.format("kafka").options(**{"startingOffsets": start, **(options or {})}).load()
         return raw.select((F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
                           F.col("timestamp").alias("event_time"), "value")
     reader = spark.readStream.schema(schemas.RAW_MESSAGES).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.format(fmt).load(source)
+    stream = reader.format(fmt).load(source)
+    if checkpoint is None:
+        if start == "latest":
+            raise ValueError("name the query's checkpoint folder to start at the latest file")
+        return stream
+    since = _first_start(spark, checkpoint, start)
+    return stream if since is None else stream.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since)))
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: dict) -> StreamingQuery:
@@ -69,13 +96,25 @@ def _start(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: dict) -
             .foreachBatch(guarded).trigger(**trigger).start())
 
 
+def _scored(df: DataFrame, lexicon: DataFrame, rules: lex.WordRules, *extra: str) -> DataFrame:
+    texts = decode.text_messages(decode.decode_messages(df))
+    return lex.sentiment_results(texts, lexicon, rules, carry=[*RESULT_CARRY, *extra]).select(*RESULT_OUTPUT, *extra)
+
+
+def _rejected(df: DataFrame) -> DataFrame:
+    return decode.reject_messages(decode.decode_messages(df, keep_payload=True))
+
+
 def lexicon_scoring(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, results_path: str,
                     rejects_path: str, checkpoint: str, name: str = "lexicon_scoring",
                     trigger: dict | None = None) -> StreamingQuery:
     """Continuously score the topic: results keyed by seq, rejects alongside,
     both written in the same micro-batch."""
+    rules = lex.WordRules(lexicon, modifiers)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        run_score_messages(df.sparkSession, df, lexicon, modifiers, results_path, rejects_path, report=False)
+        write_batch(_scored(df, lexicon, rules), results_path, batch_id)
+        write_batch(_rejected(df), rejects_path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -83,10 +122,10 @@ def lexicon_scoring(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 def results_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, path: str, checkpoint: str,
                  name: str = "results", trigger: dict | None = None) -> StreamingQuery:
     """Consumer writing sentiment results only."""
+    rules = lex.WordRules(lexicon, modifiers)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        texts = decode.text_messages(decode.decode_messages(df))
-        append_new(lex.sentiment_results(texts, lexicon, modifiers, carry=RESULT_CARRY).select(*RESULT_OUTPUT),
-                   path, ["seq"])
+        write_batch(_scored(df, lexicon, rules), path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -95,7 +134,7 @@ def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rej
                  trigger: dict | None = None) -> StreamingQuery:
     """Consumer writing the quarantined messages only."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new(decode.reject_messages(decode.decode_messages(df, keep_payload=True)), path, ["seq"])
+        write_batch(_rejected(df), path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -103,12 +142,14 @@ def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rej
 def chat_lexicon_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, path: str,
                       checkpoint: str, name: str = "chat", trigger: dict | None = None) -> StreamingQuery:
     """Consumer writing lexicon labels of live chat messages only."""
+    rules = lex.WordRules(lexicon, modifiers)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         chats = decode.chat_only_messages(decode.decode_messages(df))
-        scored = lex.polarity_scores(chats, lexicon, modifiers, carry=["live_chat_id", "message_id", "text"])
+        scored = lex.polarity_scores(chats, lexicon, rules, carry=["live_chat_id", "message_id", "text"])
         out = scored.select("seq", "live_chat_id", "message_id", F.col("text").alias("comment_text"),
                             "compound", label_from_compound(F.col("compound")).alias("sentiment"))
-        append_new(out, path, ["seq"])
+        write_batch(out, path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -117,10 +158,11 @@ def latest_snapshot(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     k: int = 10, name: str = "latest", trigger: dict | None = None) -> StreamingQuery:
     """Keep the k scored messages with the largest seq, rewritten atomically
     after every micro-batch (previous snapshot plus the batch, top k)."""
+    rules = lex.WordRules(lexicon, modifiers)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        texts = decode.text_messages(decode.decode_messages(df))
-        fresh = lex.sentiment_results(texts, lexicon, modifiers, carry=RESULT_CARRY).select(*RESULT_OUTPUT)
+        fresh = _scored(df, lexicon, rules)
         try:
             fresh = read_table_current(spark, root).select(*RESULT_OUTPUT).unionByName(fresh)
         except FileNotFoundError:
@@ -135,13 +177,12 @@ def model_scoring(stream: DataFrame, model: PipelineModel, path: str, rejects_pa
                   name: str = "model_scoring", trigger: dict | None = None) -> StreamingQuery:
     """Score new topic messages with a model loaded once by the caller."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        dec = decode.decode_messages(df, keep_payload=True)
-        rows = decode.text_messages(dec).select("seq", "text")
+        rows = decode.text_messages(decode.decode_messages(df)).select("seq", "text")
         out = mdl.class_probabilities(model, rows, ["seq", "text"]).select(
             "seq", F.col("text").alias("message"), "positive_probability", "negative_probability",
             "neutral_probability", "sentiment")
-        append_new(out, path, ["seq"])
-        append_new(decode.reject_messages(dec), rejects_path, ["seq"])
+        write_batch(out, path, batch_id)
+        write_batch(_rejected(df), rejects_path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -154,7 +195,7 @@ def chat_classification(stream: DataFrame, model: PipelineModel, path: str, chec
         out = model.transform(chats).select("seq", "live_chat_id", "message_id",
                                             F.col("text").alias("comment_text"),
                                             F.col("prediction").alias("analysis_result"))
-        append_new(out, path, ["seq"])
+        write_batch(out, path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -198,7 +239,7 @@ def page_ingest(spark: SparkSession, pages_dir: str, messages_path: str, side_pa
     """Pick up landed chat response files on a timer and flatten them.
 
     The file source's checkpoint remembers which files were taken; messages
-    are appended keyed by (poll_id, pos) and non-text items go to a side table.
+    are stored by micro-batch and non-text items go to a side table.
     """
     reader = spark.readStream.schema(schemas.CHAT_PAGES)
     if max_files_per_trigger:
@@ -206,8 +247,8 @@ def page_ingest(spark: SparkSession, pages_dir: str, messages_path: str, side_pa
     stream = reader.parquet(pages_dir)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new(pages.chat_messages(df), messages_path, ["poll_id", "pos"])
-        append_new(pages.chat_side_items(df), side_path, ["poll_id", "pos"])
+        write_batch(pages.chat_messages(df), messages_path, batch_id)
+        write_batch(pages.chat_side_items(df), side_path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": PAGE_POLL_INTERVAL})
 
@@ -234,10 +275,10 @@ def dedup_stream(stream: DataFrame, path: str, checkpoint: str, name: str = "ded
 def scored_events(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, path: str, checkpoint: str,
                   name: str = "scored_events", trigger: dict | None = None) -> StreamingQuery:
     """Score the topic into a table that keeps each message's event time."""
+    rules = lex.WordRules(lexicon, modifiers)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        texts = decode.text_messages(decode.decode_messages(df))
-        out = lex.sentiment_results(texts, lexicon, modifiers, carry=RESULT_CARRY + ["event_time"])
-        append_new(out, path, ["seq"])
+        write_batch(_scored(df, lexicon, rules, "event_time"), path, batch_id)
 
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 

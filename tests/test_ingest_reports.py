@@ -10,6 +10,8 @@ from commentpulse.functions import display
 from commentpulse.operators import ingest, messages as msg, reports
 from commentpulse.operators.ranking import global_rank
 from commentpulse.operators.results import merge_results
+from commentpulse.plans.ingest import merge_pages
+from commentpulse.plans.scoring import upsert_results
 from commentpulse.sources import pages
 from commentpulse.sources.tables import read_table
 
@@ -57,12 +59,42 @@ def test_active_chats(spark, odd):
     assert got == sorted(want)
 
 
-def test_latest_comment_threads_is_order_free(spark, odd):
+def test_threads_merge_in_any_order_and_once(spark, odd, tmp_path):
     threads = pages.comment_threads(read_table(spark, odd, "comment_pages"))
-    once = sorted(map(tuple, ingest.latest_comment_threads(threads).collect()))
-    twice = sorted(map(tuple, ingest.latest_comment_threads(
-        threads.unionByName(threads.orderBy(F.rand(3)))).collect()))
-    assert [r[:4] for r in once] == [r[:4] for r in twice]
+    seen = {}
+    for r in sorted(threads.collect(), key=lambda r: (r.fetched_at, r.poll_id, r.pos)):
+        if r.comment_id is not None:
+            seen.setdefault(r.comment_id, []).append(r)
+    want = {c: (rs[-1].video_id, rs[-1].text, rs[0].fetched_at, rs[-1].fetched_at, len(rs),
+                len({r.text for r in rs} - {None}) > 1) for c, rs in seen.items()}
+    odd_polls, even_polls = threads.where("poll_id % 2 = 1"), threads.where("poll_id % 2 = 0")
+    for name, lots in {"a": [odd_polls, even_polls, odd_polls], "b": [even_polls, threads]}.items():
+        for lot in lots:
+            merged = merge_pages(lot, str(tmp_path / name), "comment_id", "video_id")
+        assert {r[0]: tuple(r[1:]) for r in ingest.latest_comment_threads(merged).collect()} == want
+
+
+def test_video_comments_and_chat(spark, odd):
+    tables = {t: read_table(spark, odd, t) for t in ("search_pages", "comment_pages", "video_details", "chat_pages")}
+    newest = lambda rows: max(rows, key=lambda r: (r.fetched_at, r.poll_id))
+    found = {r.video_id for r in pages.search_videos(tables["search_pages"]).collect()}
+    pairs = {}
+    for r in pages.comment_threads(tables["comment_pages"]).collect():
+        pairs.setdefault((r.video_id, r.comment_id), []).append(r)
+    want = {(v, c, newest(rs).text, len(rs)) for (v, c), rs in pairs.items() if v in found}
+    want |= {(v, None, None, 0) for v in found - {v for v, _ in pairs}}
+    got = ingest.video_comments(tables["search_pages"], tables["comment_pages"]).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+    lookups, messages = {}, {}
+    for r in pages.active_chats(tables["video_details"]).collect():
+        lookups.setdefault(r.video_id, []).append(r)
+    for r in pages.chat_messages(tables["chat_pages"]).collect():
+        messages.setdefault((r.live_chat_id, r.message_id), []).append(r)
+    chats = {v: newest(rs).live_chat_id for v, rs in lookups.items()}
+    want = {(v, m, c, newest(rs).text) for v, chat in chats.items() for (c, m), rs in messages.items() if c == chat}
+    got = ingest.video_chat(tables["video_details"], tables["chat_pages"]).collect()
+    assert want and len(got) == len(want) and set(map(tuple, got)) == want
 
 
 def test_global_rank_matches_sort(spark, odd):
@@ -104,7 +136,7 @@ def test_display_formats(spark):
         ["0.0", "100.0", "28.499999999999996", "0.00005", "12345678.5"]
 
 
-def test_merge_results_is_idempotent_and_order_free(spark):
+def test_merge_results_is_idempotent_and_order_free(spark, tmp_path):
     rows = [(1, "comment", "v", "c", "a"), (2, "comment", "v", "c", "b"), (3, "comment", "v", "c", "a"),
             (4, "chat", None, "m", "x"), (5, "chat", None, "m", "x")]
     df = spark.createDataFrame([(s, k, so, i, t, 0.0, 100.0, 0.0, 0.0, "neutral") for s, k, so, i, t in rows],
@@ -117,6 +149,10 @@ def test_merge_results_is_idempotent_and_order_free(spark):
     split = merge_results(merge_results(None, b), a)
     again = merge_results(split, a)
     assert sorted((r.seq, r.first_seq, len(r.texts)) for r in again.collect()) == whole
+    for name, lots in {"ab": [a, b, a], "ba": [b, a]}.items():
+        for lot in lots:
+            table = upsert_results(lot, str(tmp_path / name))
+        assert sorted((r.seq, r.first_seq, len(r.texts)) for r in table.collect()) == whole
 
 
 def test_dedup_messages_law(spark, odd):

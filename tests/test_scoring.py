@@ -147,3 +147,13 @@ def test_upper_tokens(spark):
     tokens = {"GOOD": True, "𝐆𝐎𝐎𝐃": True, "Aĸ": False, "GOOd": False, "!!": False, "OK2": True, "中": False}
     rows = spark.createDataFrame([(t,) for t in tokens], "token string")
     assert {r.token: r.up for r in rows.select("token", is_upper(rows.token).alias("up")).collect()} == tokens
+
+
+def test_long_modifier_list(spark):
+    """A modifier list of any length scores; its many words are made up for the test."""
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+    words = [(f"degree{i}", "degree", 0.5) for i in range(12_000)] + [("never", "negator", -0.5)]
+    modifiers = spark.createDataFrame(words, "token string, role string, weight double")
+    texts = spark.createDataFrame([(1, "degree11999 good"), (2, "never good"), (3, "good"), (4, "")], "seq bigint, text string")
+    got = {r.seq: r.valence for r in lex.token_valences(texts, lexicon, modifiers).where("hit").collect()}
+    assert got == {1: 2.5, 2: -1.0, 3: 2.0}
