@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from commentpulse.functions import scores, text as textfn
-from commentpulse.operators.small_tables import LEXICON_BROADCAST_ROWS, maybe_broadcast
+from commentpulse.operators.small_tables import broadcast_words
 
 # Raise this whenever a rule below changes: stored results are kept per version.
 RULES_VERSION = 1
@@ -77,39 +77,26 @@ def lexicon_tokens(texts: DataFrame, key="seq", text_col: str = "text") -> DataF
 
 
 class WordRules:
-    """Both word lists, read once and ready for any number of scoring runs.
+    """Both word lists, ready for any number of scoring runs.
 
-    The modifiers are inlined into the plan.  They are the degree words,
-    negators and contrast words of a language, not data, and may be of any
-    length: a word is first looked up in a hash set, and only modifiers go on to
-    the map of weights.
+    Words are looked up by joins, so the lists may have any length.  Only the
+    contrast words, a language's few adversative conjunctions, are inlined.
     """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
-        self.lexicon = maybe_broadcast(lexicon.select(F.col("token").alias("__word"), F.col("valence").alias("__v0")),
-                                       LEXICON_BROADCAST_ROWS)
+        self.lexicon = broadcast_words(lexicon.select(F.col("token").alias("__word"), F.col("valence").alias("__v0")))
         # A modifier word that is itself in the lexicon is a hit, and a visited
         # hit has no effect.
-        known = lexicon.select("token").distinct().withColumn("known", F.lit(True))
-        rows = modifiers.select("token", "role", "weight").join(known, "token", "left").collect()
-        self.context = {r.token: (r.role, float(r.weight)) for r in rows
-                        if r.role in ("degree", "negator") and not r.known}
-        self.contrast = {r.token: float(r.weight) for r in rows if r.role == "contrast"}
-        self.words = {r.token for r in rows}
-
-    @staticmethod
-    def _map(entries: dict, value) -> Column | None:
-        if not entries:
-            return None
-        return F.create_map(*[c for k, v in entries.items() for c in (F.lit(k), value(v))])
-
-    def context_lookup(self, word: Column) -> tuple[Column, Column]:
-        """(role, weight) of a context modifier word, null otherwise."""
-        m = self._map(self.context, lambda v: F.struct(F.lit(v[0]).alias("role"), F.lit(v[1]).alias("weight")))
-        if m is None:
-            return F.lit(None).cast("string"), F.lit(None).cast("double")
-        hit = F.when(word.isin(*self.context), F.element_at(m, word))
-        return hit["role"], hit["weight"]
+        self.context = broadcast_words(modifiers.where(F.col("role").isin("degree", "negator"))
+                                       .join(lexicon, "token", "left_anti").select("token", "role", "weight"))
+        self.modifiers = broadcast_words(modifiers.select(F.col("token").alias("__modifier")))
+        self.contrast = {r.token: r.weight for r in modifiers.where("role = 'contrast'").select("token", "weight").collect()}
+
+    def with_context(self, tokens: DataFrame, distance: int) -> DataFrame:
+        """Adds the role and weight of the word ``distance`` places back, null unless it is a context modifier."""
+        listed = self.context.select(F.col("token").alias(f"__prev{distance}"), F.col("role").alias(f"__role{distance}"),
+                                     F.col("weight").alias(f"__weight{distance}"))
+        return tokens.join(listed, F.col(f"t.prev{distance}") == F.col(f"__prev{distance}"), "left")
 
     def first_contrast(self, words: Column) -> Column:
         """1-based position of the first contrast word of a text (null if none)."""
@@ -121,12 +108,8 @@ class WordRules:
         """Weight of the contrast word at position ``first`` of the token array."""
         if not self.contrast:
             return F.lit(None).cast("double")
-        return F.element_at(self._map(self.contrast, F.lit), F.get(tokens, first - 1)["word"])
-
-    def is_modifier(self, word: Column) -> Column:
-        if not self.words:
-            return F.lit(False)
-        return word.isin(*sorted(self.words))
+        weights = F.create_map(*[F.lit(x) for entry in self.contrast.items() for x in entry])
+        return F.element_at(weights, F.get(tokens, first - 1)["word"])
 
 
 def word_rules(lexicon: DataFrame, modifiers: DataFrame | WordRules) -> WordRules:
@@ -135,8 +118,9 @@ def word_rules(lexicon: DataFrame, modifiers: DataFrame | WordRules) -> WordRule
 
 
 def scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | WordRules, key="seq",
-                  text_col: str = "text", carry: list[str] | None = None, keep_tokenless: bool = False) -> DataFrame:
-    """Per token: key, pos, token, word, hit, modifier_hit and adjusted valence.
+                  text_col: str = "text", carry: list[str] | None = None, keep_tokenless: bool = False,
+                  modifier_hits: bool = False) -> DataFrame:
+    """Per token: key, pos, token, word, hit and adjusted valence; and ``modifier_hit`` if wanted.
 
     The ``carry`` columns are filled on the first row of each text and null on
     the others.  With ``keep_tokenless``, a text without tokens has one row, with
@@ -158,20 +142,20 @@ def scored_tokens(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame | W
     if not keep_tokenless:
         exploded = exploded.where(F.col("t").isNotNull())
     first = F.coalesce(F.col("t.pos"), F.lit(1)) == 1
-    keep = [*keys, *carry, "pos", "token", "word", "hit", "modifier_hit"]
+    keep = [*keys, *carry, "pos", "token", "word", "hit", *(["modifier_hit"] if modifier_hits else [])]
     contrast = ["__contrast_pos", "__contrast_weight"]
     context = {d: [f"__role{d}", f"__weight{d}"] for d in (1, 2, 3)}
-    lookups = []
     for d in (1, 2, 3):
-        role, weight = rules.context_lookup(F.col(f"t.prev{d}"))
-        lookups += [role.alias(f"__role{d}"), weight.alias(f"__weight{d}")]
+        exploded = rules.with_context(exploded, d)
+    if modifier_hits:
+        exploded = exploded.join(rules.modifiers, F.col("t.word") == F.col("__modifier"), "left")
     df = exploded.join(rules.lexicon, F.col("t.word") == F.col("__word"), "left").select(
         *keys, *[F.when(first, F.col(c)).alias(c) for c in carry], "__mixed_caps", *contrast,
         F.col("t.pos").cast("int").alias("pos"), F.col("t.token").alias("token"),
         F.col("t.word").alias("word"), F.col("t.upper").alias("__upper"),
         F.col("__v0").isNotNull().alias("hit"),
-        rules.is_modifier(F.col("t.word")).alias("modifier_hit"),
-        *lookups,
+        *([F.col("__modifier").isNotNull().alias("modifier_hit")] if modifier_hits else []),
+        *context[1], *context[2], *context[3],
         F.coalesce(F.col("__v0"), F.lit(0.0)).alias("__v"))
     v = F.col("__v")
     # Capitals.

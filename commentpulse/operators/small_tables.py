@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A lexicon above this many rows is joined with a shuffle instead.
-LEXICON_BROADCAST_ROWS = 2_000_000
+# A word list above this many rows is joined with a shuffle instead.
+WORDS_BROADCAST_ROWS = 1_000_000
 
 
-def maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def broadcast_words(words: DataFrame, limit: int = WORDS_BROADCAST_ROWS) -> DataFrame:
+    """A word list of at most ``limit`` rows, read once and broadcast by every later plan; a longer one as it is."""
+    rows = words.limit(limit + 1).toArrow()
+    return F.broadcast(words.sparkSession.createDataFrame(rows, words.schema)) if rows.num_rows <= limit else words

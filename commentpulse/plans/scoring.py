@@ -24,6 +24,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded(spark, tables_dir)
 
 
+def declared_schema_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message read by a declared schema, with the raw payload beside it."""
+    return decode.declared_messages(table(spark, tables_dir, "raw_messages"))
+
+
 def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed and bad-text messages with the raw payload and reason."""
     return decode.reject_messages(decoded(spark, tables_dir, keep_payload=True))
@@ -134,7 +139,8 @@ def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the message text the word lists recognise, per kind."""
     lexicon, modifiers = word_lists(spark, tables_dir)
-    tokens = lex.scored_tokens(texts(spark, tables_dir), lexicon, modifiers, key=["seq", "kind"], keep_tokenless=True)
+    tokens = lex.scored_tokens(texts(spark, tables_dir), lexicon, modifiers, key=["seq", "kind"],
+                               keep_tokenless=True, modifier_hits=True)
     per_text = tokens.groupBy("seq", "kind").agg(
         F.count("pos").alias("tokens"), F.count(F.when(F.col("hit"), True)).alias("hits"),
         F.count(F.when(F.col("modifier_hit"), True)).alias("modifier_hits"))
@@ -148,7 +154,7 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_unknown_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The most frequent words neither word list knows, for lexicon upkeep."""
     lexicon, modifiers = word_lists(spark, tables_dir)
-    toks = lex.scored_tokens(texts(spark, tables_dir), lexicon, modifiers)
+    toks = lex.scored_tokens(texts(spark, tables_dir), lexicon, modifiers, modifier_hits=True)
     unknown = toks.where(~F.col("hit") & ~F.col("modifier_hit") & F.col("word").rlike(r"\p{L}"))
     counts = unknown.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.count_distinct("seq").alias("texts"))
     return top_k(counts, [F.col("count").desc(), F.col("word").asc()], k).select("rank", "word", "count", "texts")

@@ -22,6 +22,9 @@ PAYLOAD = _s(("video_id", StringType()), ("comment_id", StringType()),
              ("title", StringType()), ("description", StringType()),
              ("text", StringType()))
 
+# The payload of producers that send nothing but a text.
+PLAIN_MESSAGE = _s(("message", StringType()))
+
 SEARCH_ITEM = _s(("id", _s(("kind", StringType()), ("videoId", StringType()))),
                  ("snippet", _s(("title", StringType()), ("description", StringType()),
                                 ("publishedAt", StringType()))))

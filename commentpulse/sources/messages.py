@@ -19,6 +19,7 @@ JSON types are checked exactly (a number is never coerced into text).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from commentpulse import schemas
 
@@ -34,12 +35,13 @@ def payload_string(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_payloads(df: DataFrame, value_col: str = "value",
-                    payload_schema=schemas.PAYLOAD, keep_payload: bool = False) -> DataFrame:
-    """Add ``status``, ``kind`` and one string column per payload field.
+def parse_payloads(df: DataFrame, payload_schema: StructType, value_col: str = "value") -> DataFrame:
+    """Add one column per field of any payload schema, and what the parser saw.
 
     ``df`` keeps its other columns.  Fields absent from the object, or holding a
-    non-string JSON value, are null.  Repeated keys keep their last value (the
+    JSON value of another type, are null.  ``__payload`` is the payload as text,
+    ``__valid`` tells whether it is one JSON object, and ``__type_x`` is the JSON
+    type of field x, null if it is absent.  Repeated keys keep their last value (the
     session setting ``spark.sql.variant.allowDuplicateKeys`` must be on; see
     ``commentpulse.session``).
     """
@@ -68,24 +70,37 @@ def decode_payloads(df: DataFrame, value_col: str = "value",
     staged = staged.select(*base, "__payload", "__wrapped", F.explode(F.array(meta)).alias("__m"))
     staged = staged.select(*base, "__payload", "__wrapped", F.col("__m.valid").alias("__valid"),
                            *[F.col(f"__m.{f.name}").alias(f"__type_{f.name}") for f in payload_schema.fields])
-    valid = F.col("__valid")
+
+    def typed_field(f: StructField) -> Column:
+        seen = F.col(f"__type_{f.name}")
+        fits = seen == "STRING" if isinstance(f.dataType, StringType) else seen != "STRING"
+        return F.when(fits, F.try_variant_get(w, f"$[0].{f.name}", f.dataType.simpleString()))
+
+    return staged.withColumns({f.name: typed_field(f) for f in payload_schema.fields}).drop("__wrapped")
+
+
+def declared_messages(raw: DataFrame, payload_schema: StructType = schemas.PLAIN_MESSAGE) -> DataFrame:
+    """Every topic row with its payload as text and the fields of the caller's schema."""
+    return parse_payloads(raw, payload_schema).select(
+        "seq", F.col("__payload").alias("raw"), *[f.name for f in payload_schema.fields])
+
+
+def decode_payloads(df: DataFrame, value_col: str = "value", keep_payload: bool = False) -> DataFrame:
+    """Add ``status``, ``kind`` and one string column per field of the topic's payloads."""
+    parsed = parse_payloads(df, schemas.PAYLOAD, value_col)
 
     def present(name: str):
         return F.col(f"__type_{name}").isNotNull()
 
-    def string_field(name: str):
-        return F.when(F.col(f"__type_{name}") == "STRING", F.variant_get(w, f"$[0].{name}", "string"))
-
-    status = (F.when(~valid, "malformed")
+    status = (F.when(~F.col("__valid"), "malformed")
               .when(~present("text"), "skipped")
               .when(F.col("__type_text") != "STRING", "bad_text")
               .otherwise("ok"))
     kind = (F.when(present("live_chat_id"), "chat")
             .when(present("comment_id"), "comment")
             .when(present("video_id"), "video"))
-    out = staged.withColumns({"status": status, "kind": kind,
-                              **{f.name: string_field(f.name) for f in payload_schema.fields}})
-    out = out.drop("__wrapped", "__valid", *[f"__type_{f.name}" for f in payload_schema.fields])
+    out = parsed.withColumns({"status": status, "kind": kind})
+    out = out.drop("__valid", *[f"__type_{f.name}" for f in schemas.PAYLOAD.fields])
     if keep_payload:
         return out.withColumnRenamed("__payload", "payload")
     return out.drop("__payload")

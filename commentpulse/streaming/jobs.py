@@ -130,6 +130,15 @@ def results_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, pa
     return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
+def texts_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "texts",
+               trigger: dict | None = None) -> StreamingQuery:
+    """Consumer writing the messages that carry a text, unscored."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(decode.text_messages(decode.decode_messages(df)), path, batch_id)
+
+    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+
+
 def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rejects",
                  trigger: dict | None = None) -> StreamingQuery:
     """Consumer writing the quarantined messages only."""

@@ -3,6 +3,7 @@ worked examples of every scoring rule."""
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from commentpulse.operators import lexicon as lex
 from commentpulse.sources import messages
@@ -157,3 +158,13 @@ def test_long_modifier_list(spark):
     texts = spark.createDataFrame([(1, "degree11999 good"), (2, "never good"), (3, "good"), (4, "")], "seq bigint, text string")
     got = {r.seq: r.valence for r in lex.token_valences(texts, lexicon, modifiers).where("hit").collect()}
     assert got == {1: 2.5, 2: -1.0, 3: 2.0}
+
+
+def test_declared_schema(spark):
+    """Payloads are made up for the test."""
+    payloads = [b'{"message": "hi", "n": 3}', b'{"message": 5}', b'{"n": "x", "message": ""}', b"oops", None]
+    raw = spark.createDataFrame(list(enumerate(payloads)), "seq bigint, value binary")
+    schema = StructType([StructField("message", StringType()), StructField("n", LongType())])
+    got = {r.seq: tuple(r)[1:] for r in messages.declared_messages(raw, schema).collect()}
+    assert got == {0: (payloads[0].decode(), "hi", 3), 1: (payloads[1].decode(), None, None),
+                   2: (payloads[2].decode(), "", None), 3: ("oops", None, None), 4: (None, None, None)}
