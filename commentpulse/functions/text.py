@@ -1,9 +1,7 @@
-"""Tokenisers.  Three different ones exist on purpose:
+"""Tokenisers.  Two different ones exist on purpose:
 
 * lexicon tokens keep case and emoticons (scoring);
-* cleaned tokens are lower-case letters only (the vocabulary classifier);
-* words are a lower-case split at every white-space character (the hashed
-  classifiers' first stage).
+* cleaned tokens are lower-case letters only (the vocabulary classifier).
 """
 
 from __future__ import annotations
@@ -45,26 +43,3 @@ def clean_tokens(text: Column) -> Column:
     no_urls = F.regexp_replace(lowered, URL, "")
     letters = F.regexp_replace(no_urls, NOT_LOWER_LETTER_OR_SPACE, "")
     return F.filter(F.split(letters, WHITESPACE_RUN), lambda x: x != "")
-
-
-def tokenize_words(text: Column) -> Column:
-    """Lower-case and split at every single white-space character.
-
-    Leading and inner empty pieces are kept and trailing ones dropped (the
-    behaviour of Spark ML's ``Tokenizer``); an empty text gives ``['']`` and a
-    text of only white space gives ``[]``.
-    """
-    pieces = F.split(F.lower(text), r"\s", -1)
-    # Index of the last non-empty piece (0 when there is none).
-    last = F.aggregate(F.transform(pieces, lambda x, i: F.when(x != "", i + 1).otherwise(0)),
-                       F.lit(0), lambda acc, x: F.greatest(acc, x))
-    return (F.when(text == "", F.array(F.lit("")))
-            .otherwise(F.slice(pieces, 1, last)))
-
-
-def ngrams(tokens: Column, n: int = 2) -> Column:
-    """Consecutive ``n``-grams joined by one space; empty when too short."""
-    size = F.size(tokens)
-    idx = F.sequence(F.lit(0), size - n)
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))

@@ -22,9 +22,9 @@ def test_stop_words_match_stage(spark, data_dir):
 
 
 def test_tokenizer_and_cleaner_rules(spark):
-    df = spark.createDataFrame([(" A  b!\tc ",), ("",), ("   ",)], "text string")
-    assert [r.w for r in df.select(textfn.tokenize_words(F.col("text")).alias("w")).collect()] == \
-        [["", "a", "", "b!", "c"], [""], []]
+    df = spark.createDataFrame([(1, " A  b!\tc "), (2, ""), (3, "   "), (4, None)], "review_id bigint, text string")
+    assert {r.review_id: r.words for r in feat.tokenize_words(df).collect()} == \
+        {1: ["", "a", "", "b!", "c"], 2: [""], 3: []}
     clean = spark.createDataFrame([("A well-made 2nd clip #Wow https://example.org/x",)], "text string")
     assert clean.select(textfn.clean_tokens(F.col("text")).alias("c")).first().c == \
         ["a", "wellmade", "nd", "clip", "wow"]
