@@ -4,16 +4,15 @@ A line is parsed down a tree of fixed depth: first by its number of tokens, then
 by its leading tokens.  A token with a digit is a variable field and takes the
 wildcard branch; tokens below the tree's depth are variable as well.  The leaf is
 the line's template.  Templates found in many documents are boilerplate, and
-their lines are dropped.
-
-A document that would lose more than half of its characters is a copy of other
-documents rather than a page with boilerplate.  It stays whole, for the
-near-duplicate step to settle.
+their lines are dropped from all but the first document that holds them, the one
+with the smallest id.  So of a group of copies one stays whole.
 
 Defined results for odd input: a null text stays null and has no lines; lines of
 fewer tokens than ``min_tokens`` are never dropped; a template that repeats inside
-one document counts once; a repeated row counts as the same document; an
-empty table gives an empty result.
+one document counts once; a repeated row counts as the same document; different
+texts under one id, or under none, are different documents, and null ids come
+first; a document that loses all its lines has an empty text; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def template_of(line: str, depth: int, min_tokens: int) -> int:
 
 
 def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 8,
-                           min_tokens: int = 4, min_docs: int = 10, max_share: float = 0.5) -> DataFrame:
+                           min_tokens: int = 4, min_docs: int = 10) -> DataFrame:
     """``docs`` with the lines of recurring templates taken out of ``text_col``.
 
     Returns a struct ``doc`` with the input's columns, and ``n_lines`` and ``n_dropped``.
@@ -60,8 +59,6 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
             gone = np.zeros(len(lines), bool)
             if drop is not None:
                 gone[drop] = True
-            if sum(len(lines[i]) for i in np.flatnonzero(gone)) > max_share * sum(map(len, lines)):
-                gone[:] = False
             if gone.any():
                 text = "\n".join(x for x, g in zip(lines, gone) if not g)
             out.append((text, len(lines), int(gone.sum())))
@@ -69,10 +66,12 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")]
     parsed = stored(docs.select(*key, templates(F.col(text_col)).alias("templates")), "line-templates")
-    lines = parsed.distinct().select("id", "text_hash", F.posexplode("templates").alias("line", "template")).where(F.col("template") != NO_TEMPLATE)
-    once = parsed.distinct().select(F.explode(F.array_distinct("templates")).alias("template")).where(F.col("template") != NO_TEMPLATE)
-    recurring = broadcast_if_small(stored(once.groupBy("template").count().where(F.col("count") >= min_docs).select("template"), "recurring-templates"))
-    dropped = stored(lines.join(recurring, "template").groupBy("id", "text_hash").agg(F.collect_list("line").alias("dropped")), "boilerplate-lines")
+    lines = parsed.distinct().select(F.struct("id", "text_hash").alias("holder"), F.posexplode("templates").alias("line", "template")).where(F.col("template") != NO_TEMPLATE)
+    once = parsed.distinct().select(F.struct("id", "text_hash").alias("holder"), F.explode(F.array_distinct("templates")).alias("template")).where(F.col("template") != NO_TEMPLATE)
+    counted = once.groupBy("template").agg(F.count("*").alias("n"), F.min("holder").alias("first"))
+    recurring = broadcast_if_small(stored(counted.where(F.col("n") >= min_docs).select("template", "first"), "recurring-templates"))
+    repeats = lines.join(recurring, "template").where(~same(F.col("holder"), F.col("first")))
+    dropped = stored(repeats.groupBy("holder.id", "holder.text_hash").agg(F.collect_list("line").alias("dropped")), "boilerplate-lines")
 
     rows = docs.select(F.struct("*").alias("doc"), *key)
     # What to drop grows with the texts, so both sides are shuffled at any size.

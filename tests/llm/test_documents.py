@@ -139,14 +139,16 @@ def test_boilerplate_lines(spark, docs, empty):
     out = drop_boilerplate_lines(table, min_docs=10)
     got = {r.doc.doc_id: r for r in out.collect()}
     assert out.select("doc.*").columns == table.columns and len(got) == 26
-    assert all(got[i].doc.text == rows[i][1].split("\n")[0] and got[i].n_dropped == 1 for i in range(12))
-    assert all(got[i].doc.text == rows[i][1] and got[i].n_dropped == 0 for i in range(12, 24))
+    assert all(got[i].doc.text == rows[i][1] and got[i].n_dropped == 0 for i in (0, 12))  # the first holders
+    assert all(got[i].doc.text == rows[i][1].split("\n")[0] and got[i].n_dropped == 1 for i in range(1, 12))
+    assert all(got[i].doc.text == "" and got[i].n_dropped == 2 for i in range(13, 24))
     assert got[99].doc.text is None and got[100].doc.text == ""
+    nameless = spark.createDataFrame([(None, f"{'y' * i}\n{rows[1][1]}") for i in range(12)], "doc_id int, text string")
+    assert sorted(r.n_dropped for r in drop_boilerplate_lines(nameless).collect()) == [0] + [2] * 11
     assert drop_boilerplate_lines(docs).count() == docs.count()
     assert drop_boilerplate_lines(empty).count() == 0
 
 
-
 def test_repeated_strings(spark, docs, texts, empty):
     rng = random.Random(3)
     long = [" ".join(rng.choices(["ab", "ç", "def", "g"], k=150)) for _ in range(6)]
