@@ -145,6 +145,10 @@ def test_boilerplate_lines(spark, docs, empty):
     assert got[99].doc.text is None and got[100].doc.text == ""
     nameless = spark.createDataFrame([(None, f"{'y' * i}\n{rows[1][1]}") for i in range(12)], "doc_id int, text string")
     assert sorted(r.n_dropped for r in drop_boilerplate_lines(nameless).collect()) == [0] + [2] * 11
+    passage = " ".join(f"word{'abcdefghij'[i % 10]}{'xyz'[i // 10]}" for i in range(25))
+    shared = [(i, f"{own[0]}\n{passage}\n{own[1]} {'z' * i}") for i in (3, 1)] + [(2, passage.replace("wordaz", "other"))]
+    got = {r.doc.doc_id: r.doc.text for r in drop_boilerplate_lines(spark.createDataFrame(shared, "doc_id int, text string")).collect()}
+    assert got == {1: shared[1][1], 2: shared[2][1], 3: f"{own[0]}\n{own[1]} zzz"}
     assert drop_boilerplate_lines(docs).count() == docs.count()
     assert drop_boilerplate_lines(empty).count() == 0
 
