@@ -161,10 +161,13 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all its columns.
 
-    Of rows that repeat that id, one stays.
+    A row without an id stays when its whole group has none.  Different texts under
+    one id are different documents, and of repeated rows one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    firsts = groups.where(same(F.col("id"), F.col("group_id"))).select(F.col("id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("row_id"))
-    kept = rows.join(firsts, same(rows.row_id, firsts.kept_id), "left_semi").dropDuplicates(["row_id"])
-    return kept.select("doc.*")
+    text_hash = F.xxhash64(text_col)
+    row = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), text_hash.alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words, max_bits)
+    firsts = groups.select("group_id.id", "group_id.text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("row_id"), text_hash.alias("row_hash"))
+    kept = rows.join(firsts, same(rows.row_id, firsts.id) & (rows.row_hash == firsts.text_hash), "left_semi")
+    return kept.dropDuplicates(["row_id", "row_hash"]).select("doc.*")

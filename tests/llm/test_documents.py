@@ -79,7 +79,7 @@ def test_benchmark_hits(spark, docs, texts, empty):
     assert benchmark_hits(empty, table).count() == 0
 
 
-def test_near_duplicate_groups(docs, texts, empty):
+def test_near_duplicate_groups(spark, docs, texts, empty):
     got = near_duplicate_groups(docs).collect()
     fps = {i: plain.simhash(t) for i, t in enumerate(texts)}
     want = plain.groups(fps, lambda a, b: (a ^ b).bit_count() <= 3)
@@ -88,6 +88,11 @@ def test_near_duplicate_groups(docs, texts, empty):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(want.values()))
+    chosen = [20, 21, 22, 23, 30, 31, 32]
+    assert len({want[i] for i in chosen}) == len(chosen)
+    apart = [(7 if i < 30 else None, texts[i]) for i in chosen]
+    again = keep_one_per_group(spark.createDataFrame([*apart, *apart, (None, texts[20])], "doc_id int, text string"))
+    assert sorted(((r.doc_id, r.text) for r in again.collect()), key=str) == sorted(apart, key=str)
     assert near_duplicate_groups(empty).count() == 0
 
 
