@@ -1,6 +1,6 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-Every paragraph (line) of every document is turned into hashed word pairs and
+Every line of every document is turned into hashed word pairs and
 single words, and a logistic regression names its licence family or none.  It is
 trained on the notices below, each in many variants with words left out, and on a
 bounded sample of the documents' own paragraphs that mention no licence.
@@ -10,6 +10,11 @@ licence.  Of the others, a prediction is confirmed when its probability reaches
 held-out variants and the paragraph shares most word pairs of one of the
 family's notices.  What is not confirmed is of the class ``unknown``.
 
+A notice can be wrapped over several lines.  So neighbouring lines are also joined
+and classified as one: first those between which a word pair of a notice goes on,
+then all lines up to the next blank one.  A joined paragraph is reported when it is
+confirmed and none of its parts shares enough with a notice of the family by itself.
+
 Defined results for odd input: null and empty texts have no paragraphs with
 words; repeated rows give their paragraphs once each; an empty table gives an empty
 result.
@@ -19,6 +24,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -63,7 +69,7 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
 
 
-def _pairs(words: str) -> Column:
+def _pairs(words: str | Column) -> Column:
     return F.slice(F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))), F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
 
 
@@ -87,6 +93,30 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
 
 
+def _joined(table: DataFrame, parts: str, name: str, goes_on: Callable[[Column, Column], Column]) -> DataFrame:
+    """Adds an array with the runs of those ``parts`` that go on in the next: first line, text, and the texts of the parts."""
+    starts = F.filter(F.transform(parts, lambda x, i: F.when((i == 0) | ~goes_on(F.get(parts, i - 1)["text"], x["text"]), i)), lambda i: i.isNotNull())
+    table = _once(table, "starts", starts)
+    runs = F.transform("starts", lambda s, k: F.slice(parts, s + 1, F.coalesce(F.get("starts", k + 1), F.size(parts)) - s))
+    table = _once(_once(table, "runs", runs), "texts", F.transform("runs", lambda run: F.transform(run, lambda x: x["text"])))
+    joined = F.transform("texts", lambda own, k: F.struct(F.get(F.get("runs", k), 0)["line"].alias("line"), F.array_join(own, "\n").alias("text"), own.alias("parts")))
+    return _once(table, name, joined).drop("starts", "runs", "texts")
+
+
+def _lines_and_joined(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Single lines, without ``parts``, and paragraphs joined from several ``parts``; ``paragraph`` is the first line's number."""
+    def wrapped(above: Column, below: Column) -> Column:
+        pair = F.concat_ws(" ", F.regexp_extract(above, r"(?<!\p{L})(\p{L}++)\P{L}*+$", 1), F.regexp_extract(below, r"^\P{L}*+(\p{L}++)", 1))
+        return F.lower(pair).isin(_notice_pairs())
+
+    numbered = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"), F.array().cast("array<string>").alias("parts")))
+    table = docs.select(F.col(id_col).alias("id"), F.explode(F.array(numbered)).alias("lines"))
+    table = _joined(table, "lines", "wrapped", wrapped)
+    table = _joined(table, "wrapped", "blocks", lambda above, below: above.rlike(r"\S") & below.rlike(r"\S"))
+    several = F.filter(F.concat("wrapped", "blocks"), lambda x: F.size(x["parts"]) > 1)
+    return table.select("id", F.explode(F.concat("lines", several)).alias("x")).select("id", F.col("x.line").alias("paragraph"), "x.text", "x.parts")
+
+
 def _examples(docs: DataFrame, id_col: str, text_col: str, variants: int, background: int) -> DataFrame:
     """Labelled ``words``: variants of the notices, and about ``background`` paragraphs of the documents."""
     spark = docs.sparkSession
@@ -127,21 +157,24 @@ def fit_licence_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: float = 0.6, **fit_options: object) -> DataFrame:
-    """One row per licence paragraph: ``id``, ``paragraph``, ``text``, ``family`` (or ``unknown``), ``probability`` and ``similarity``.
+    """One row per licence line or joined paragraph: ``id``, ``paragraph``, ``text``, ``family`` (or ``unknown``), ``probability`` and ``similarity``.
 
     ``similarity`` is the share of a notice's word pairs found in the paragraph, for the notice of the family that fits best.
     """
     model, threshold = fit_licence_model(docs, id_col, text_col, **fit_options)
     # A paragraph without any word pair of the notices has a similarity of 0 and needs no prediction.
-    paragraphs = _terms(_once(_paragraphs(docs, id_col, text_col), "words", _words(F.col("text"))))
+    paragraphs = _terms(_once(_lines_and_joined(docs, id_col, text_col), "words", _words(F.col("text"))))
     paragraphs = paragraphs.where(F.arrays_overlap("pairs", F.array(*map(F.lit, _notice_pairs()))))
     found = _scored(model, paragraphs).where("predicted > 0 and p_none < 0.5")
     notices = docs.sparkSession.createDataFrame([(CLASSES.index(k), n) for k, own in NOTICES.items() for n in own], "predicted int, notice string")
     notices = (notices.withColumn("words", _words(F.col("notice"))).select("predicted", F.array_distinct(_pairs("words")).alias("own"))
                .groupBy("predicted").agg(F.collect_list("own").alias("notices")))
     compared = found.join(F.broadcast(notices), "predicted")  # one row per family
-    similarity = F.array_max(F.transform("notices", lambda own: F.size(F.array_intersect(own, "pairs")) / F.size(own)))
-    compared = compared.withColumn("similarity", similarity).where(F.col("similarity") >= LEAST_SIMILARITY)
+    similar = lambda pairs: F.array_max(F.transform("notices", lambda own: F.size(F.array_intersect(own, pairs)) / F.size(own)))
+    compared = _once(compared, "similarity", similar("pairs")).where(F.col("similarity") >= LEAST_SIMILARITY)
+    compared = _once(compared, "part_words", F.transform("parts", _words))
+    settled = F.exists("part_words", lambda words: similar(_pairs(words)) >= min_similarity)
     confirmed = (F.col("probability") >= threshold) & (F.col("similarity") >= min_similarity)
     family = F.when(confirmed, F.get(F.array(*map(F.lit, CLASSES)), F.col("predicted"))).otherwise("unknown")
+    compared = compared.where((F.size("parts") == 0) | (confirmed & ~settled))
     return compared.select("id", "paragraph", "text", family.alias("family"), "probability", "similarity")

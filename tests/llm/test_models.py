@@ -90,9 +90,12 @@ def test_licence_notices(spark):
     notices = {"mit": "This project is licensed under the MIT License.", "apache": "licensed under the Apache License, version 2.0!",
                "gpl": "This work is licensed under the GNU General Public License, version 2."}
     rows = [(i, f"{prose[i % 3]} {i}\n{prose[(i + 1) % 3]}", 0) for i in range(30)] + [(100 + i, f"{prose[i]}\n{n}", 1) for i, n in enumerate(notices.values())]
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:"
+    changed = bsd.replace("# modification", "# any modification")  # no notice has the words at this break
+    rows += [(110, f"{prose[0]}\n{bsd}\n{prose[1]}", 1), (111, f"{prose[0]}\n\n{changed}\n \n{prose[1]}", 1)]
     docs = spark.createDataFrame([*rows, (200, None, 0), (201, "", 0)], "doc_id int, text string, words int")
     found = scan_licences(docs).where("family <> 'unknown'").collect()
-    assert sorted((r.id, r.paragraph, r.family) for r in found) == [(100 + i, 1, k) for i, k in enumerate(notices)]
+    assert sorted((r.id, r.paragraph, r.family) for r in found) == [*((100 + i, 1, k) for i, k in enumerate(notices)), (110, 1, "bsd"), (111, 2, "bsd")]
     assert scan_licences(docs.limit(0)).count() == 0
 
 
