@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.llm.decontaminate import benchmark_hits
+from commentpulse.llm.hard_negatives import mine_hard_negatives, whole_vectors
 from commentpulse.llm.language import fit_language_model, identify_languages, pages_as_texts
 from commentpulse.llm.licenses import scan_licences
 from commentpulse.llm.line_templates import drop_boilerplate_lines
@@ -14,8 +15,13 @@ from commentpulse.llm.packing import pack_documents
 from commentpulse.llm.pii import FIXED, find_personal_data
 from commentpulse.llm.quality import quality_verdicts
 from commentpulse.llm.simhash import near_duplicate_groups
+from commentpulse.llm.spelling import count_words, spelling_variants
 from commentpulse.llm.suffix_dedup import remove_repeated_strings
 from commentpulse.llm.token_counts import section_token_counts
+from commentpulse.llm.urls import ALLOW, BLOCK, judge_urls
+
+# Sites whose pages are kept or left out, whatever their addresses look like.
+URL_RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -90,3 +96,24 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that occurred earlier."""
     cut = remove_repeated_strings(_table(spark, sf_dir, "documents"), length=100)
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep the address of every landed page, by the rules for hosts and paths or by the models of addresses."""
+    return judge_urls(_table(spark, sf_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh embedding takes part under the next label, which keeps labels
+    from agreeing with the vectors throughout.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", moved, scale=256)
+    return mine_hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def word_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Frequent words of all documents and the forms they are misspelt from; a few letters are dropped to have slips to find."""
+    return spelling_variants(count_words(_table(spark, sf_dir, "documents"), slips=True))
