@@ -1,9 +1,9 @@
 """Removal of boilerplate lines by a log-template tree.
 
-A line is parsed down a tree of fixed depth: first by its number of tokens, then
-by its leading tokens.  A token with a digit is a variable field and takes the
-wildcard branch; tokens below the tree's depth are variable as well.  The leaf is
-the line's template.  Templates found in many documents are boilerplate.  A long
+A line is parsed down a tree: first by its number of tokens, then token by token.
+A token with a digit is a variable field and takes the wildcard branch.  The leaf
+is the line's template.  Templates found in many documents are boilerplate,
+unless more than half of their tokens are variable, as in rows of numbers.  A long
 line is also compared by its whole text, and is a repeated passage as soon as a
 second document holds it.  Recurring lines are dropped from all but the first
 document that holds them, the one with the smallest id.  So of a group of copies
@@ -30,17 +30,19 @@ from commentpulse.llm.common import broadcast_if_small, same, stored
 
 VARIABLE = re.compile(r"\d")
 WILDCARD = "<*>"
-#: Marks a line too short to have a template, or to be compared by its whole text.
+#: Marks a line without a template, or too short to be compared by its whole text.
 NO_TEMPLATE = 0
 
 
-def template_of(line: str, depth: int, min_tokens: int) -> int:
-    """The leaf of a line, as a signed 64-bit hash of its token count and leading tokens."""
+def template_of(line: str, min_tokens: int) -> int:
+    """The leaf of a line, as a signed 64-bit hash of its token count and tokens."""
     tokens = line.split()
     if len(tokens) < min_tokens:
         return NO_TEMPLATE
-    branch = [WILDCARD if VARIABLE.search(t) else t for t in tokens[:depth]]
-    return xxhash.xxh64_intdigest(f"{len(tokens)} {' '.join(branch)}") - (1 << 63) or 1
+    branch = [WILDCARD if VARIABLE.search(t) else t for t in tokens]
+    if 2 * branch.count(WILDCARD) > len(tokens):
+        return NO_TEMPLATE
+    return xxhash.xxh64_intdigest(f"{len(tokens)} {' '.join(branch)}".encode("utf-8", "surrogatepass")) - (1 << 63) or 1
 
 
 def passage_of(line: str, long_tokens: int) -> int:
@@ -56,7 +58,7 @@ def _keys(hashes: Column, whole: bool) -> Column:
     return F.transform(hashes, lambda x, i: F.struct(i.alias("line"), F.lit(whole).alias("whole"), x.alias("key")))
 
 
-def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 8,
+def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_tokens: int = 4, min_docs: int = 10, long_tokens: int = 20) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text_col``.
 
@@ -66,7 +68,7 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     @F.pandas_udf("templates array<bigint>, passages array<bigint>")
     def parse(texts: pd.Series) -> pd.DataFrame:
         lines = [None if t is None else t.split("\n") for t in texts]
-        return pd.DataFrame({"templates": [own and [template_of(x, depth, min_tokens) for x in own] for own in lines],
+        return pd.DataFrame({"templates": [own and [template_of(x, min_tokens) for x in own] for own in lines],
                              "passages": [own and [passage_of(x, long_tokens) for x in own] for own in lines]})
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")

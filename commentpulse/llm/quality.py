@@ -7,16 +7,16 @@ them.  A document with little left is rejected as depleted.  The first holder
 keeps its lines, so of a group of copies one stays.
 
 Defined results for odd input: a null or empty text has no words and fails the
-base rules; a null host is a host of its own; repeated rows count as separate
-documents, and all rows with the first holder's id keep its lines; an empty table
-gives an empty result.
+base rules; a null host is a host of its own; rows with one id count as one
+document, and all of them keep the lines it holds first; each row without an id
+is a document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from commentpulse.llm.common import same, stored, word_grams
+from commentpulse.llm.common import broadcast_if_small, same, stored, word_grams
 
 BLANK = r"\x20\x09-\x0D"
 WORD = rf"[^{BLANK}]+"
@@ -64,8 +64,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     measured = stored(measure_texts(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "measured")
     lines = measured.select("row", "id", F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host"), F.explode("plain").alias("x")).select("row", "id", "host", "x.*")
-    common = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    # A line held by very many documents is counted in parts, as the documents join the key.
+    holders = lines.groupBy("host", "line", "id", F.when(F.col("id").isNull(), F.col("row")).alias("nameless")).agg(F.lit(1))
+    common = (holders.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("id").alias("first"))
               .where(F.col("n") > max_docs).select("host", "line", "first"))
+    common = broadcast_if_small(stored(common, "common-lines"))
     removed = (lines.join(common, ["host", "line"]).where(~same(F.col("id"), F.col("first")))
                .groupBy("row").agg(F.sum("chars").alias("removed_chars")))
     total = F.aggregate("plain", F.lit(0).cast("bigint"), lambda a, x: a + x.chars)

@@ -59,6 +59,8 @@ def test_lines_common_on_a_host_deplete_documents(spark):
     got = {r.id: r for r in quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, source string"), max_docs=4, min_rest=0.3).collect()}
     assert [i for i in got if not got[i].kept] == [6, 7, 8]
     assert got[0].removed_chars == 0 and got[1].removed_chars > 0
+    again = spark.createDataFrame([(0, f"{own[0]}\n{footer}", "h")] + [(1, f"{footer} 1\nshort", "h")] * 12, "doc_id int, text string, source string")
+    assert quality_verdicts(again, max_docs=4, min_rest=0.3).where("kept").count() == 13  # two documents, one of them in many rows
     elsewhere = spark.createDataFrame([(a, b, str(a)) for a, b, _ in rows], "doc_id int, text string, source string")
     assert quality_verdicts(elsewhere, max_docs=4, min_rest=0.3).where("kept").count() == 9
 
@@ -98,7 +100,6 @@ def test_near_duplicate_groups(spark, docs, texts, empty):
 
 def test_packing_round_trip(docs, texts, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, queries.token_ranks(), size=64, n_open=4).collect():
         assert r.length * 4 == len(r.ids) > 0
@@ -123,7 +124,6 @@ def test_packing_round_trip(docs, texts, empty):
 
 def test_section_tokens_add_up(spark, docs, texts, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = defaultdict(dict)
     for r in section_token_counts(docs, queries.token_ranks()).collect():
         got[r.doc_id][r.line] = r.n_tokens
@@ -148,6 +148,8 @@ def test_boilerplate_lines(spark, docs, empty):
     assert all(got[i].doc.text == rows[i][1].split("\n")[0] and got[i].n_dropped == 1 for i in range(1, 12))
     assert all(got[i].doc.text == "" and got[i].n_dropped == 2 for i in range(13, 24))
     assert got[99].doc.text is None and got[100].doc.text == ""
+    numbers = [(i, f"{i} 12.{i} 7{i} 33\nberlin {i} {i + 1} 4{i}\nthe first eight words of these lines are the same but {'z' * (i + 1)} follows") for i in range(12)]
+    assert drop_boilerplate_lines(spark.createDataFrame(numbers, "doc_id int, text string")).where("n_dropped > 0").count() == 0
     nameless = spark.createDataFrame([(None, f"{'y' * i}\n{rows[1][1]}") for i in range(12)], "doc_id int, text string")
     assert sorted(r.n_dropped for r in drop_boilerplate_lines(nameless).collect()) == [0] + [2] * 11
     passage = " ".join(f"word{'abcdefghij'[i % 10]}{'xyz'[i // 10]}" for i in range(25))
