@@ -23,11 +23,13 @@ def latest(value: Column | str, *order: str) -> Column:
 SALTS = 64
 
 
-def _salt(item_id: str) -> Column:
+def salt(item_id: str) -> Column:
+    """The part of its video or chat that an item belongs to."""
     return F.pmod(F.xxhash64(item_id), F.lit(SALTS)).cast("int").alias("salt")
 
 
-def _for_each_salt(ids: DataFrame) -> DataFrame:
+def for_each_salt(ids: DataFrame) -> DataFrame:
+    """Videos or chats, once for each part of their items."""
     return ids.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
 
 
@@ -40,8 +42,8 @@ def video_comments(search_pages: DataFrame, comment_pages: DataFrame) -> DataFra
     """
     videos = pages.search_videos(search_pages).select("video_id").distinct()
     threads = pages.comment_threads(comment_pages)
-    per_pair = (threads.select("*", _salt("comment_id"))
-                .join(_for_each_salt(videos), ["video_id", "salt"], "left_semi")
+    per_pair = (threads.select("*", salt("comment_id"))
+                .join(for_each_salt(videos), ["video_id", "salt"], "left_semi")
                 .groupBy("video_id", "salt", "comment_id")
                 .agg(latest("text", "fetched_at", "poll_id").alias("text"),
                      F.count(F.lit(1)).alias("polls")).drop("salt"))
@@ -60,11 +62,11 @@ def current_chats(video_details: DataFrame) -> DataFrame:
 def video_chat(video_details: DataFrame, chat_pages: DataFrame) -> DataFrame:
     """Follow each video to its current chat and on to the chat's messages."""
     chats = current_chats(video_details)
-    messages = (pages.chat_messages(chat_pages).select("*", _salt("message_id"))
-                .join(_for_each_salt(chats.select("live_chat_id").distinct()), ["live_chat_id", "salt"], "left_semi")
+    messages = (pages.chat_messages(chat_pages).select("*", salt("message_id"))
+                .join(for_each_salt(chats.select("live_chat_id").distinct()), ["live_chat_id", "salt"], "left_semi")
                 .groupBy("live_chat_id", "salt", "message_id")
                 .agg(latest("text", "fetched_at", "poll_id").alias("text")))
-    return (_for_each_salt(chats).join(messages, ["live_chat_id", "salt"])
+    return (for_each_salt(chats).join(messages, ["live_chat_id", "salt"])
             .select("video_id", "message_id", "live_chat_id", "text"))
 
 
@@ -125,6 +127,12 @@ def merge_items(state: DataFrame | None, items: DataFrame, item_id: str, source_
         F.sum("polls").alias("polls"), F.min("low_text").alias("low_text"), F.max("high_text").alias("high_text"))
 
 
+def merged_items_schema(item_id: str, source_id: str) -> str:
+    """The columns of ``merge_items``."""
+    return (f"{item_id} string, newest struct<fetched_at:timestamp,poll_id:bigint,pos:int,{source_id}:string,text:string>, "
+            "first_seen timestamp, last_seen timestamp, polls bigint, low_text string, high_text string")
+
+
 def latest_comment_threads(merged: DataFrame) -> DataFrame:
     """One current row per comment thread, from ``merge_items``."""
     return merged.select("comment_id", "newest.video_id", "newest.text", "first_seen", "last_seen", "polls",

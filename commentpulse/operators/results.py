@@ -9,7 +9,7 @@ their own seq and never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from commentpulse.operators.messages import IDENTITY
 
@@ -17,6 +17,18 @@ RESULT_VALUES = ["text", "negative_percentage", "neutral_percentage", "positive_
                  "compound", "sentiment"]
 
 
+#: The columns of ``merge_results``.
+MERGED_RESULTS = ("seq bigint, kind string, source_id string, item_id string, text string, negative_percentage double, "
+                  "neutral_percentage double, positive_percentage double, compound double, sentiment string, "
+                  "first_seq bigint, texts array<string>")
+
+
+def alone() -> Column:
+    """The seq of a row that lacks an identity and so is never merged; else null."""
+    named = F.col("kind").isNotNull() & F.col("source_id").isNotNull() & F.col("item_id").isNotNull()
+    return F.when(~named, F.col("seq"))
+
+
 def _as_state(batch: DataFrame) -> DataFrame:
     return batch.select("seq", *IDENTITY, *RESULT_VALUES, F.col("seq").alias("first_seq"),
                         F.when(F.col("text").isNotNull(), F.array("text"))
@@ -28,8 +40,7 @@ def merge_results(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = _as_state(batch)
     if state is not None:
         rows = state.select(*rows.columns).unionByName(rows)
-    named = F.col("kind").isNotNull() & F.col("source_id").isNotNull() & F.col("item_id").isNotNull()
-    rows = rows.withColumn("__solo", F.when(~named, F.col("seq")))
+    rows = rows.withColumn("__solo", alone())
     merged = (rows.groupBy(*IDENTITY, "__solo")
               .agg(F.max(F.struct("seq", *RESULT_VALUES)).alias("w"),
                    F.min("first_seq").alias("first_seq"),

@@ -8,7 +8,8 @@ from commentpulse.operators import ingest as ing
 from commentpulse.operators import lexicon as lex
 from commentpulse.plans.common import output_path, table, word_lists
 from commentpulse.sources import pages
-from commentpulse.sources.store import append_new, current_version, replace_tables
+from commentpulse.sources.buckets import BucketedTables
+from commentpulse.sources.store import append_new
 
 
 def search_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,34 +83,35 @@ def live_chat_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_pages(items: DataFrame, root: str, item_id: str, source_id: str) -> DataFrame:
     """Merge page items into the table at ``root``, keyed by ``item_id``, and read it back.
 
-    The table and the list of merged polls change together, in one step.  Pages
-    merged before are recognised by their ``poll_id`` and left out.
+    The table and the list of merged polls change together, in one step, and only
+    in the buckets that the new pages touch.  Pages merged before are recognised by
+    their ``poll_id`` and left out.
     """
-    spark = items.sparkSession
-    state, polls, current = None, None, current_version(spark, root)
-    if current:
-        state, polls = spark.read.parquet(f"{current}/items"), spark.read.parquet(f"{current}/polls")
-        items = items.join(polls, "poll_id", "left_anti")
-        if items.isEmpty():
-            return state
-    new_polls = items.select("poll_id").distinct()
-    merged = ing.merge_items(state, items, item_id, source_id)
-    current = replace_tables({"items": merged, "polls": polls.union(new_polls) if polls else new_polls}, root)
-    return spark.read.parquet(f"{current}/items")
+    tables = BucketedTables(items.sparkSession, root, {"items": [item_id], "polls": ["poll_id"]})
+    schema = ing.merged_items_schema(item_id, source_id)
+    poll_buckets = tables.touched("polls", items)
+    polls = tables.read("polls", "poll_id bigint", poll_buckets)
+    fresh = items.join(polls, "poll_id", "left_anti").persist()
+    buckets = tables.touched("items", fresh.where(F.col(item_id).isNotNull()))
+    if buckets:
+        merged = ing.merge_items(tables.read("items", schema, buckets), fresh, item_id, source_id)
+        tables.commit({"items": (merged, buckets), "polls": (polls.union(fresh.select("poll_id").distinct()), poll_buckets)})
+    fresh.unpersist()
+    return tables.read("items", schema)
 
 
 def latest_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per comment thread, merged from overlapping polls."""
     threads = pages.comment_threads(table(spark, tables_dir, "comment_pages"))
     return ing.latest_comment_threads(
-        merge_pages(threads, output_path(spark, tables_dir, "threads"), "comment_id", "video_id"))
+        merge_pages(threads, output_path(spark, tables_dir, "threads_by_id"), "comment_id", "video_id"))
 
 
 def latest_chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per live chat message, merged from overlapping polls."""
     messages = pages.chat_messages(table(spark, tables_dir, "chat_pages"))
     return ing.latest_chat_messages(
-        merge_pages(messages, output_path(spark, tables_dir, "chat_messages"), "message_id", "live_chat_id"))
+        merge_pages(messages, output_path(spark, tables_dir, "chat_messages_by_id"), "message_id", "live_chat_id"))
 
 
 def poll_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from commentpulse.operators import lexicon as lex
 from commentpulse.operators import messages as msg
 from commentpulse.operators import reports, sketches
 from commentpulse.operators.ranking import top_k
-from commentpulse.operators.results import merge_results
+from commentpulse.operators.results import MERGED_RESULTS, alone, merge_results
 from commentpulse.plans.common import decoded, log, output_path, rules_version, table, texts, word_lists
 from commentpulse.sources import messages as decode
 from commentpulse.sources.pages import active_chats
-from commentpulse.sources.store import append_new, current_version, read_table_current, replace_table
+from commentpulse.sources.buckets import BucketedTables
+from commentpulse.sources.store import append_new
 
 RESULT_CARRY = ["kind", "source_id", "item_id"]
 RESULT_OUTPUT = ["seq", "kind", "source_id", "item_id", "text", "negative_percentage",
@@ -104,17 +105,17 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_results(batch: DataFrame, root: str) -> DataFrame:
-    """Merge a batch of scored results into the table at ``root`` and read it back."""
-    spark = batch.sparkSession
-    state = read_table_current(spark, root) if current_version(spark, root) else None
-    replace_table(merge_results(state, batch), root)
-    return read_table_current(spark, root)
+    """Merge a batch of scored results into the table at ``root`` and read it back; only the buckets it touches change."""
+    tables = BucketedTables(batch.sparkSession, root, {"results": [*msg.IDENTITY, alone()]})
+    buckets = tables.touched("results", batch)
+    tables.commit({"results": (merge_results(tables.read("results", MERGED_RESULTS, buckets), batch), buckets)})
+    return tables.read("results", MERGED_RESULTS)
 
 
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge scored messages into the identity-keyed results table."""
     stored = upsert_results(sentiment_results(spark, tables_dir),
-                            output_path(spark, tables_dir, "results_by_identity", rules_version(spark, tables_dir)))
+                            output_path(spark, tables_dir, "results_in_buckets", rules_version(spark, tables_dir)))
     return stored.select(*RESULT_OUTPUT, "first_seq", F.size("texts").cast("long").alias("versions"))
 
 

@@ -28,6 +28,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, and a function that turns strings into its paths."""
+    fs, _, jvm = _fs(spark, path)
+    return fs, jvm.org.apache.hadoop.fs.Path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath)
@@ -107,10 +113,21 @@ def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet"
     target = f"{root.rstrip('/')}/{version}"
     for name, df in tables.items():
         df.write.format(fmt).save(f"{target}/{name}".rstrip("/"))
+    write_pointer(spark, root, version)
+    fs, _, jvm = _fs(spark, root)
+    versions = _written.setdefault(root.rstrip("/"), [])
+    versions.append(target)
+    while len(versions) > KEPT_VERSIONS:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(versions.pop(0)), True)
+    return target
+
+
+def write_pointer(spark: SparkSession, root: str, text: str) -> None:
+    """Replace the file that tells readers what is current under ``root``, in one atomic rename."""
     fs, _, jvm = _fs(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_CURRENT.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
+    out.write(bytearray(text.encode("utf-8")))
     out.close()
     pointer = jvm.org.apache.hadoop.fs.Path(_pointer(root))
     # FileContext rename with OVERWRITE is atomic on HDFS and local file systems.
@@ -122,14 +139,10 @@ def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet"
     arr = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     arr[0] = overwrite
     fc.rename(tmp, pointer, arr)
-    versions = _written.setdefault(root.rstrip("/"), [])
-    versions.append(target)
-    while len(versions) > KEPT_VERSIONS:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(versions.pop(0)), True)
-    return target
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """What ``write_pointer`` wrote last under ``root``; None if nothing yet."""
     fs, _, jvm = _fs(spark, root)
     pointer = jvm.org.apache.hadoop.fs.Path(_pointer(root))
     if not fs.exists(pointer):
@@ -138,7 +151,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()
     reader.close()
-    return f"{root.rstrip('/')}/{line.strip()}"
+    return line.strip()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    version = read_pointer(spark, root)
+    return version and f"{root.rstrip('/')}/{version}"
 
 
 def read_table_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
