@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from commentpulse.functions import text as textfn
+from commentpulse.functions.times import utc_text
 from commentpulse.operators.ranking import global_rank
 
 # Hash buckets of the hashed classifiers' term-frequency stage.
@@ -33,7 +34,7 @@ def english_stop_words() -> list[str]:
 
 def clean_tokens(texts: DataFrame) -> DataFrame:
     """Lower-case letters-only token lists with a second-precision creation time."""
-    return texts.select("seq", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+    return texts.select("seq", utc_text(F.col("event_time")).alias("created_at"),
                         textfn.clean_tokens(F.col("text")).alias("cleaned_data"))
 
 

@@ -116,10 +116,14 @@ def first_stage_params(model: PipelineModel) -> dict[str, str]:
     return {p.name: str(stage.getOrDefault(p)) for p in stage.params if stage.isSet(p)}
 
 
+def label_names(model: PipelineModel) -> list[str]:
+    """The sentiment that each class of the vocabulary model stands for."""
+    return list(model.stages[3].labels)
+
+
 def vocabulary_predictions(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:
     """Predictions of the vocabulary model, decoded through its label index."""
-    labels = model.stages[3].labels
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_names(model))
     out = decode.transform(model.transform(rows))
     return out.select(id_col, F.col("predicted_label").alias("prediction"),
                       vector_to_array("probability").alias("probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from commentpulse.functions import display
+from commentpulse.functions.times import from_utc_text, hour_start
 from commentpulse.operators.ranking import global_rank, top_k
 
 RESULT_FIELDS = ["text", "negative_percentage", "neutral_percentage", "positive_percentage",
@@ -180,3 +181,16 @@ def text_report(results: DataFrame) -> DataFrame:
     return results.select("seq", display.report_text(
         F.col("text"), F.col("negative_percentage"), F.col("neutral_percentage"),
         F.col("positive_percentage")).alias("report"))
+
+
+def prediction_trend(predictions: DataFrame, labels: list[str]) -> DataFrame:
+    """Saved predictions per UTC hour of their creation, in all and by sentiment.
+
+    ``labels`` is the label index of the model that made them: the sentiment at
+    place i stands for class i.
+    """
+    sentiment = F.get(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int"))
+    counts = (predictions.groupBy(hour_start(from_utc_text(F.col("created_at"))).alias("hour"), sentiment.alias("sentiment"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy("hour").agg(F.sum("n").alias("predictions"),
+                                      F.map_from_entries(F.collect_list(F.struct("sentiment", "n"))).alias("by_sentiment"))

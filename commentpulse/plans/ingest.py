@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.operators import ingest as ing
 from commentpulse.operators import lexicon as lex
+from commentpulse.operators.history import text_versions
 from commentpulse.plans.common import output_path, table, word_lists
 from commentpulse.sources import pages
 from commentpulse.sources.buckets import BucketedTables
@@ -114,6 +115,29 @@ def latest_chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         merge_pages(messages, output_path(spark, tables_dir, "chat_messages_by_id"), "message_id", "live_chat_id"))
 
 
+def merge_history(threads: DataFrame, root: str) -> DataFrame:
+    """Merge observations of comment threads into the history at ``root`` and read it back.
+
+    The store keeps every observation beside the versions made of them, so a
+    late page can split, extend or insert a version.  Lots may come in any order
+    and more than once; only the threads' own buckets are worked out anew.
+    """
+    tables = BucketedTables(threads.sparkSession, root, {"seen": ["comment_id"], "versions": ["comment_id"]})
+    threads = threads.where(F.col("comment_id").isNotNull())
+    buckets = tables.touched("seen", threads)
+    seen = (tables.read("seen", threads.schema, buckets).unionByName(threads)
+            .dropDuplicates(["comment_id", "poll_id", "pos"]).persist())
+    versions = text_versions(seen)
+    tables.commit({"seen": (seen, buckets), "versions": (versions, buckets)})
+    seen.unpersist()
+    return tables.read("versions", versions.schema)
+
+
+def comment_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text a comment thread has carried and when it was current."""
+    return merge_history(pages.comment_threads(table(spark, tables_dir, "comment_pages")), output_path(spark, tables_dir, "comment_history"))
+
+
 def poll_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each comment poll repeats threads already fetched."""
     return ing.poll_overlap(pages.comment_threads(table(spark, tables_dir, "comment_pages")))

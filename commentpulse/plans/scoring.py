@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import messages as msg
 from commentpulse.operators import reports, sketches
+from commentpulse.operators.audience import audience_mood, chat_lookups
 from commentpulse.operators.ranking import top_k
 from commentpulse.operators.results import MERGED_RESULTS, alone, merge_results
 from commentpulse.plans.common import decoded, log, output_path, rules_version, table, texts, word_lists
@@ -200,6 +201,12 @@ def sentiment_trend_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sentiment_trend_by_video(scored_messages(spark, tables_dir), active_chats(table(spark, tables_dir, "video_details")))
 
 
+def live_audience_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The viewers of each live stream beside the mood of its chat, lookup by lookup."""
+    chats = scored_messages(spark, tables_dir).where("kind = 'chat'")
+    return audience_mood(chat_lookups(table(spark, tables_dir, "video_details")), chats)
+
+
 def duplicate_comment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment texts posted by many threads, a sign of spam, with thread counts per video."""
     return reports.duplicate_comment_text(texts(spark, tables_dir))

@@ -14,6 +14,7 @@ import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from commentpulse.sources.store import file_system, read_pointer, write_pointer
 
@@ -46,7 +47,7 @@ class BucketedTables:
         """The buckets that ``rows``, which have the table's key columns, belong to."""
         return sorted(r[0] for r in rows.select(self.bucket(table)).distinct().collect())
 
-    def read(self, table: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str | StructType, buckets: list[int] | None = None) -> DataFrame:
         """The table's current rows, or those of some buckets."""
         listed = self.folders.get(table, {})
         paths = [f"{self.root}/{folder}" for b, folder in listed.items() if buckets is None or int(b) in buckets]

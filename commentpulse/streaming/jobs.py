@@ -228,18 +228,19 @@ def read_committed_json(spark: SparkSession, folder: str, schema: str) -> DataFr
     """Read a file-sink folder through its commit log, wherever it now lives.
 
     The log names committed files by absolute path; a moved folder would read
-    as empty.  Only the file names are taken from the log and resolved inside
-    ``folder``, so uncommitted leftovers are never read.
+    as empty.  So all files of ``folder`` are read, and rows stay whose file's
+    name is in the log.  Uncommitted leftovers are left out, and the list of files,
+    which grows with the stream, stays distributed.
     """
-    log_lines = spark.read.text(f"{folder.rstrip('/')}/_spark_metadata")
-    entries = log_lines.where(F.col("value").startswith("{")).select(
-        F.get_json_object("value", "$.path").alias("path"),
-        F.get_json_object("value", "$.action").alias("action"))
-    names = sorted({r["name"] for r in entries.where(F.coalesce(F.col("action"), F.lit("add")) == "add")
-                    .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name")).distinct().collect()})
-    if not names:
+    folder = folder.rstrip("/")
+    # Spark's file sources skip folders whose name begins with an underscore, so the log's lines are read as plain text.
+    log_lines = spark.sparkContext.textFile(f"{folder}/_spark_metadata/[0-9]*")
+    entries = spark.read.schema("path string, action string").json(log_lines).where("path is not null and action = 'add'")
+    committed = entries.select(F.regexp_extract("path", "([^/]+)$", 1).alias("file")).distinct()
+    if committed.isEmpty():
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json([f"{folder.rstrip('/')}/{n}" for n in names])
+    rows = spark.read.schema(schema).json(f"{folder}/part-*")
+    return rows.withColumn("file", F.col("_metadata.file_name")).join(committed, "file", "left_semi").drop("file")
 
 
 def page_ingest(spark: SparkSession, pages_dir: str, messages_path: str, side_path: str, checkpoint: str,
