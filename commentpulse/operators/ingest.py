@@ -59,15 +59,20 @@ def current_chats(video_details: DataFrame) -> DataFrame:
             .agg(latest("live_chat_id", "fetched_at", "poll_id").alias("live_chat_id")))
 
 
+def messages_of_videos(chats: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each video (``video_id``, ``live_chat_id``) with its chat's messages, of which there is one row each."""
+    return (for_each_salt(chats).join(messages.select("*", salt("message_id")), ["live_chat_id", "salt"])
+            .select("video_id", "message_id", "live_chat_id", "text"))
+
+
 def video_chat(video_details: DataFrame, chat_pages: DataFrame) -> DataFrame:
     """Follow each video to its current chat and on to the chat's messages."""
     chats = current_chats(video_details)
     messages = (pages.chat_messages(chat_pages).select("*", salt("message_id"))
                 .join(for_each_salt(chats.select("live_chat_id").distinct()), ["live_chat_id", "salt"], "left_semi")
                 .groupBy("live_chat_id", "salt", "message_id")
-                .agg(latest("text", "fetched_at", "poll_id").alias("text")))
-    return (for_each_salt(chats).join(messages, ["live_chat_id", "salt"])
-            .select("video_id", "message_id", "live_chat_id", "text"))
+                .agg(latest("text", "fetched_at", "poll_id", "pos").alias("text")))
+    return messages_of_videos(chats, messages.drop("salt"))
 
 
 def to_json_bytes(*cols: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from commentpulse.sources.store import file_system, read_pointer, write_pointer
 
-BUCKETS = 64
+BUCKETS = 32
 #: Commits after which a replaced folder goes; until then, readers may still hold it.
 KEPT_COMMITS = 3
 # Folders that this process wrote and has since replaced, oldest commit first.

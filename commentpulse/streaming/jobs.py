@@ -80,7 +80,8 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options:
     return stream if since is None else stream.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since)))
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: dict) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: dict) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``batch_fn``, again if it fails."""
     def guarded(batch: DataFrame, batch_id: int) -> None:
         for attempt in range(1, WRITE_ATTEMPTS + 1):
             try:
@@ -116,7 +117,7 @@ def lexicon_scoring(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         write_batch(_scored(df, lexicon, rules), results_path, batch_id)
         write_batch(_rejected(df), rejects_path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def results_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, path: str, checkpoint: str,
@@ -127,7 +128,7 @@ def results_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, pa
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(_scored(df, lexicon, rules), path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def texts_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "texts",
@@ -136,7 +137,7 @@ def texts_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "texts
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(decode.text_messages(decode.decode_messages(df)), path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rejects",
@@ -145,7 +146,7 @@ def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rej
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(_rejected(df), path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def chat_lexicon_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, path: str,
@@ -160,7 +161,7 @@ def chat_lexicon_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFram
                             "compound", label_from_compound(F.col("compound")).alias("sentiment"))
         write_batch(out, path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def latest_snapshot(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, root: str, checkpoint: str,
@@ -179,7 +180,7 @@ def latest_snapshot(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         snap = top_k(fresh.dropDuplicates(["seq"]), [F.col("seq").desc()], k).select(*RESULT_OUTPUT, "rank")
         replace_table(snap, root)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def model_scoring(stream: DataFrame, model: PipelineModel, path: str, rejects_path: str, checkpoint: str,
@@ -193,7 +194,7 @@ def model_scoring(stream: DataFrame, model: PipelineModel, path: str, rejects_pa
         write_batch(out, path, batch_id)
         write_batch(_rejected(df), rejects_path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def chat_classification(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str,
@@ -206,7 +207,7 @@ def chat_classification(stream: DataFrame, model: PipelineModel, path: str, chec
                                             F.col("prediction").alias("analysis_result"))
         write_batch(out, path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def json_predictions(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str,
@@ -260,7 +261,7 @@ def page_ingest(spark: SparkSession, pages_dir: str, messages_path: str, side_pa
         write_batch(pages.chat_messages(df), messages_path, batch_id)
         write_batch(pages.chat_side_items(df), side_path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": PAGE_POLL_INTERVAL})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": PAGE_POLL_INTERVAL})
 
 
 def dedup_stream(stream: DataFrame, path: str, checkpoint: str, name: str = "dedup_messages",
@@ -290,7 +291,7 @@ def scored_events(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, p
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(_scored(df, lexicon, rules, "event_time"), path, batch_id)
 
-    return _start(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
+    return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
 def window_counts(spark: SparkSession, scored_path: str, path: str, checkpoint: str, minutes: int = 5,
