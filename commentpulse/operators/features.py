@@ -93,7 +93,9 @@ def vocabulary_term_counts(words: DataFrame, id_col: str = "row_id",
                .select(id_col, F.explode("words").alias("term"))
                .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
     per_term = per_row.groupBy("term").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
-    vocab = global_rank(per_term, [F.col("total").desc(), F.col("term").asc()]).where(F.col("rank") <= vocabulary_size)
+    vocab = per_term
+    if per_term.count() > vocabulary_size:
+        vocab = global_rank(per_term, [F.col("total").desc(), F.col("term").asc()]).where(F.col("rank") <= vocabulary_size)
     return per_row.join(F.broadcast(vocab.select("term", "df")), "term").select(id_col, "term", "count", "df")
 
 

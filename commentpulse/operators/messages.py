@@ -38,15 +38,14 @@ def message_accounting(decoded_with_payload: DataFrame, raw_value: str = "payloa
 def source_activity(texts: DataFrame) -> DataFrame:
     """Messages, distinct items, first and last event per video or live chat.
 
-    ``share`` divides by the number of all text messages, a single scalar
-    computed by its own aggregate job.
+    ``share`` divides by the number of all text messages, the sum of the groups,
+    which are kept so that the messages are read once.
     """
-    total = texts.count()
-    return (texts.where(F.col("source_id").isNotNull())
-            .groupBy("kind", "source_id")
+    groups = (texts.groupBy("kind", "source_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("item_id").alias("distinct_items"),
-                 F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
-            .withColumn("share", F.col("messages") / F.lit(float(total) if total else None)))
+                 F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")).checkpoint())
+    total = groups.agg(F.sum("messages")).first()[0]
+    return groups.where(F.col("source_id").isNotNull()).withColumn("share", F.col("messages") / F.lit(total and float(total)))
 
 
 # Rows per seq bucket of the lateness scan; seq is unique, so a bucket never

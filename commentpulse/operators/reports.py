@@ -90,6 +90,10 @@ def top_negative_videos(by_video: DataFrame, min_comments: int = 20, k: int = 10
     return top_k(ranked, order, k).select("rank", "video_id", "comments", "negative_share")
 
 
+# Rows that one task may rank.
+TOP_ROWS = 10_000
+
+
 def newest_first_order():
     return [F.col("seq").desc_nulls_last(), F.col("stored_at").desc(), F.col("doc_id").desc()]
 
@@ -102,19 +106,23 @@ def results_newest_first(stored: DataFrame) -> DataFrame:
 def results_page(stored: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
     """One page of the newest-first results (ranks in ((page-1)*size, page*size]).
 
-    Only the first ``page * size`` rows are needed, so this is a distributed
-    top-k rather than a full ranking.
+    The first pages need only few rows, so they are a distributed top-k.  For a
+    page further down the whole table is ranked; to read many of these, sort the
+    results once with ``sources.sorted_rows``.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size must be positive")
-    top = top_k(stored, newest_first_order(), page * size, "rank").withColumn("rank", F.col("rank").cast("long"))
-    return top.where(F.col("rank") > (page - 1) * size).select(*stored.columns, "rank")
+    if page * size <= TOP_ROWS:
+        ranked = top_k(stored, newest_first_order(), page * size, "rank").withColumn("rank", F.col("rank").cast("long"))
+    else:
+        ranked = results_newest_first(stored)
+    return ranked.where(F.col("rank").between((page - 1) * size + 1, page * size)).select(*stored.columns, "rank")
 
 
-def results_display(stored: DataFrame) -> DataFrame:
-    """Whole-number percentages with '%' and a colour per label."""
+def results_display(stored: DataFrame, *first: str) -> DataFrame:
+    """Whole-number percentages with '%' and a colour per label, after the columns named in ``first``."""
     return stored.select(
-        "doc_id", "seq", "text",
+        *first, "doc_id", "seq", "text",
         display.whole_percent(F.col("negative_percentage")).alias("negative"),
         display.whole_percent(F.col("neutral_percentage")).alias("neutral"),
         display.whole_percent(F.col("positive_percentage")).alias("positive"),
@@ -124,11 +132,7 @@ def results_display(stored: DataFrame) -> DataFrame:
 
 def dashboard_page(stored: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
     """The dashboard read path: newest first, one page, formatted."""
-    rows = results_page(stored, page, size)
-    shown = results_display(rows)
-    return (rows.select("doc_id", "rank").join(shown, "doc_id")
-            .select("rank", "doc_id", "text", "negative", "neutral", "positive", "compound",
-                    "sentiment", "color"))
+    return results_display(results_page(stored, page, size), "rank").drop("seq")
 
 
 def complete_results(stored: DataFrame) -> DataFrame:

@@ -94,12 +94,12 @@ def _pointer(root: str) -> str:
     return root.rstrip("/") + "/_CURRENT"
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version under ``root`` and point readers at it (see ``replace_tables``)."""
-    return replace_tables({"": df}, root, fmt)
+    return replace_tables({"": df}, root, fmt, partition_by)
 
 
-def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> str:
+def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write tables as the folders of one new version under ``root`` and point readers at it.
 
     The data goes to a fresh version folder first; only after that write has
@@ -112,7 +112,7 @@ def replace_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet"
     version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{version}"
     for name, df in tables.items():
-        df.write.format(fmt).save(f"{target}/{name}".rstrip("/"))
+        df.write.format(fmt).partitionBy(*partition_by).save(f"{target}/{name}".rstrip("/"))
     write_pointer(spark, root, version)
     fs, _, jvm = _fs(spark, root)
     versions = _written.setdefault(root.rstrip("/"), [])

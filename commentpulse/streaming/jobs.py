@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -97,13 +99,19 @@ def start_query(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: di
             .foreachBatch(guarded).trigger(**trigger).start())
 
 
-def _scored(df: DataFrame, lexicon: DataFrame, rules: lex.WordRules, *extra: str) -> DataFrame:
-    texts = decode.text_messages(decode.decode_messages(df))
-    return lex.sentiment_results(texts, lexicon, rules, carry=[*RESULT_CARRY, *extra]).select(*RESULT_OUTPUT, *extra)
+@contextmanager
+def _decoded(df: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that is fetched and decoded once for several outputs."""
+    decoded = decode.decode_messages(df, keep_payload=True).persist()
+    try:
+        yield decoded
+    finally:
+        decoded.unpersist()
 
 
-def _rejected(df: DataFrame) -> DataFrame:
-    return decode.reject_messages(decode.decode_messages(df, keep_payload=True))
+def _scored(decoded: DataFrame, lexicon: DataFrame, rules: lex.WordRules, *extra: str) -> DataFrame:
+    texts = decode.text_messages(decoded)
+    return lex.sentiment_results(texts, lexicon, rules, carry=[*RESULT_CARRY, *extra]).select(*RESULT_OUTPUT, *extra)
 
 
 def lexicon_scoring(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, results_path: str,
@@ -114,8 +122,9 @@ def lexicon_scoring(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     rules = lex.WordRules(lexicon, modifiers)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_scored(df, lexicon, rules), results_path, batch_id)
-        write_batch(_rejected(df), rejects_path, batch_id)
+        with _decoded(df) as decoded:
+            write_batch(_scored(decoded, lexicon, rules), results_path, batch_id)
+            write_batch(decode.reject_messages(decoded), rejects_path, batch_id)
 
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -126,7 +135,7 @@ def results_sink(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, pa
     rules = lex.WordRules(lexicon, modifiers)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_scored(df, lexicon, rules), path, batch_id)
+        write_batch(_scored(decode.decode_messages(df), lexicon, rules), path, batch_id)
 
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -144,7 +153,7 @@ def rejects_sink(stream: DataFrame, path: str, checkpoint: str, name: str = "rej
                  trigger: dict | None = None) -> StreamingQuery:
     """Consumer writing the quarantined messages only."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_rejected(df), path, batch_id)
+        write_batch(decode.reject_messages(decode.decode_messages(df, keep_payload=True)), path, batch_id)
 
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
@@ -172,7 +181,7 @@ def latest_snapshot(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        fresh = _scored(df, lexicon, rules)
+        fresh = _scored(decode.decode_messages(df), lexicon, rules)
         try:
             fresh = read_table_current(spark, root).select(*RESULT_OUTPUT).unionByName(fresh)
         except FileNotFoundError:
@@ -183,17 +192,23 @@ def latest_snapshot(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
-def model_scoring(stream: DataFrame, model: PipelineModel, path: str, rejects_path: str, checkpoint: str,
-                  name: str = "model_scoring", trigger: dict | None = None) -> StreamingQuery:
-    """Score new topic messages with a model loaded once by the caller."""
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = decode.text_messages(decode.decode_messages(df)).select("seq", "text")
-        out = mdl.class_probabilities(model, rows, ["seq", "text"]).select(
-            "seq", F.col("text").alias("message"), "positive_probability", "negative_probability",
-            "neutral_probability", "sentiment")
-        write_batch(out, path, batch_id)
-        write_batch(_rejected(df), rejects_path, batch_id)
+def model_scoring(spark: SparkSession, topic: str, model: PipelineModel, path: str, rejects_path: str, checkpoint: str,
+                  name: str = "model_scoring", trigger: dict | None = None, start: str = "latest", **source) -> StreamingQuery:
+    """Score new topic messages with a model loaded once by the caller.
 
+    A query without progress begins with the messages that arrive from now on,
+    unless ``start`` is ``earliest``.  Further arguments go to ``read_topic``.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        with _decoded(df) as decoded:
+            rows = decode.text_messages(decoded).select("seq", "text")
+            out = mdl.class_probabilities(model, rows, ["seq", "text"]).select(
+                "seq", F.col("text").alias("message"), "positive_probability", "negative_probability",
+                "neutral_probability", "sentiment")
+            write_batch(out, path, batch_id)
+            write_batch(decode.reject_messages(decoded), rejects_path, batch_id)
+
+    stream = read_topic(spark, topic, start=start, checkpoint=checkpoint, **source)
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 
 
@@ -289,7 +304,7 @@ def scored_events(stream: DataFrame, lexicon: DataFrame, modifiers: DataFrame, p
     rules = lex.WordRules(lexicon, modifiers)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_scored(df, lexicon, rules, "event_time"), path, batch_id)
+        write_batch(_scored(decode.decode_messages(df), lexicon, rules, "event_time"), path, batch_id)
 
     return start_query(stream, name, checkpoint, batch, trigger or {"processingTime": "10 seconds"})
 

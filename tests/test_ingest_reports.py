@@ -13,6 +13,7 @@ from commentpulse.operators.results import merge_results
 from commentpulse.plans.ingest import merge_pages
 from commentpulse.plans.scoring import upsert_results
 from commentpulse.sources import pages
+from commentpulse.sources.sorted_rows import read_page, sort_rows
 from commentpulse.sources.tables import read_table
 
 
@@ -106,6 +107,23 @@ def test_global_rank_matches_sort(spark, odd):
     assert ranked == want
     page2 = reports.results_page(stored, 2, 10).collect()
     assert sorted(r["rank"] for r in page2) == list(range(11, 21))
+    shown = reports.dashboard_page(stored, 2, 10).collect()
+    assert {r.doc_id: r["rank"] for r in shown} == {r.doc_id: r["rank"] for r in page2} and shown[0].color in ("green", "red", "black")
+
+
+def test_any_page_of_sorted_results(spark, odd, tmp_path, monkeypatch):
+    stored = read_table(spark, odd, "stored_results")
+    ranked = sorted(map(tuple, reports.results_newest_first(stored).collect()), key=lambda r: r[-1])
+    root, order = str(tmp_path / "sorted"), reports.newest_first_order()
+    n = sort_rows(stored, order, root, block_rows=64)
+    assert n == len(ranked) > 200
+    for page, size in ((1, 10), (7, 10), (-(-n // 30), 30), (2, 64), (n, 10)):
+        rows = read_page(spark, root, stored.schema, page, size, block_rows=64)
+        assert sorted(map(tuple, rows.collect()), key=lambda r: r[-1]) == ranked[(page - 1) * size:page * size]
+        assert len({f.split("block=")[1].split("/")[0] for f in rows.inputFiles()}) <= 2
+    monkeypatch.setattr(reports, "TOP_ROWS", 20)  # pages further down rank the whole table
+    assert {r["rank"] for r in reports.results_page(stored, 5, 10).collect()} == set(range(41, 51))
+    assert sort_rows(stored.limit(0), order, root) == 0 and read_page(spark, root, stored.schema, 1, 10).count() == 0
 
 
 def test_late_messages_brute_force(spark, odd):
