@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame, functions as F
 
 from commentpulse.session import job_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    if spark.sparkContext._jsc is None:
-        return
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+#: The written tables of this process that are still there: their file system and path.
+_tables: dict[DataFrame, tuple] = {}
+
+
+def remove_stored(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote, once nothing reads it any more."""
+    if table in _tables:
+        fs, path = _tables.pop(table)
+        fs.delete(path, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    """The file systems outlive a stopped session, so tables go even then."""
+    with contextlib.suppress(Py4JError, OSError):  # the JVM itself has gone
+        for table in list(_tables):
+            remove_stored(table)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,13 +38,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The written table cuts the lineage, so a lost executor costs only the tasks
     it was running, and its true size is known to the planner.  It is removed
-    when the Python process ends.
+    when the Python process ends, or earlier by ``remove_stored``.
     """
     spark = df.sparkSession
     path = job_path(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.option("compression", "zstd").parquet(path)
-    atexit.register(_remove, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    _tables[table] = (hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath)
+    return table
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Each round hangs a node's neighbours on its smallest neighbour: first the
 larger ones, then the smaller ones.  The links end as stars around the smallest
-node of each component.  Rounds are joins and grouped minimums, so a node with
-very many links is never gathered in one place.
+node of each component.  Rounds are joins and grouped minimums, which keep no
+list of a node's links; but all links of one node are joined in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from commentpulse.llm.common import stored
+from commentpulse.llm.common import remove_stored, stored
 
 
 def _hang(links: DataFrame, among: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     seen = state(now)
     while seen[0]:
-        now = stored(_round(now), "links")
+        before, now = now, stored(_round(now), "links")
+        remove_stored(before)
         if (new := state(now)) == seen:
             break
         seen = new
