@@ -22,7 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, functions as F
 
-from commentpulse.functions.scores import label_from_probabilities
+from commentpulse.functions.scores import class_from_compound, label_from_probabilities
+from commentpulse.operators import lexicon as lex
 from commentpulse.operators.features import HASH_BUCKETS, MIN_DOC_FREQ, VOCABULARY_SIZE
 
 # Class indices of the three-class review labels.
@@ -165,3 +166,26 @@ def cross_validated_lr(training: DataFrame, reg_params=(0.001, 0.01, 0.1), folds
     best = max(scores, key=lambda s: (s[1], -s[0]))
     rows = [(rp, acc, rp == best[0]) for rp, acc in scores]
     return rows, cv_model.bestModel
+
+
+class LexiconClassifier:
+    """The lexicon scorer with the interface of a fitted model: adds a ``prediction``, by class index."""
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
+        self.lexicon, self.modifiers = lexicon, modifiers
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        # Rows need no key of their own: each is named where it is read, and its tokens don't leave that task.
+        named = rows.withColumn("__row", F.monotonically_increasing_id())
+        scored = lex.polarity_scores(named, self.lexicon, self.modifiers, key="__row", carry=rows.columns)
+        return scored.select(*rows.columns, class_from_compound(F.col("compound")).alias("prediction"))
+
+
+def compare_classifiers(candidates: dict[str, PipelineModel | LexiconClassifier], holdout: DataFrame) -> list[dict]:
+    """How many holdout rows each candidate gets right; the best is ``chosen``, by name among equals."""
+    scores = []
+    for name, model in sorted(candidates.items()):
+        reviews, correct = model.transform(holdout).agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first()
+        scores.append({"candidate": name, "reviews": reviews, "correct": correct, "accuracy": correct / reviews if reviews else None})
+    best = max(scores, key=lambda s: s["correct"])
+    return [s | {"chosen": s is best} for s in scores]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from commentpulse.operators import ingest as ing
 from commentpulse.operators import lexicon as lex
+from commentpulse.operators import reception
 from commentpulse.operators.history import text_versions
 from commentpulse.plans.common import output_path, table, word_lists
 from commentpulse.sources import pages
@@ -163,3 +164,9 @@ def sentiment_by_search_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return (videos.join(per_query, "query", "left")
             .select("query", "videos", F.coalesce(F.col("comments"), F.lit(0)).alias("comments"),
                     "mean_compound", "negative_share"))
+
+
+def video_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments, likes and mood of every video found by search."""
+    return reception.video_reception(search_videos(spark, tables_dir), pages.liked_threads(table(spark, tables_dir, "comment_pages")),
+                                     *word_lists(spark, tables_dir))

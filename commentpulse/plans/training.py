@@ -14,10 +14,11 @@ from commentpulse.functions.scores import class_from_compound
 from commentpulse.operators import evaluation as ev
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import models as mdl
+from commentpulse.operators import suggestions
 from commentpulse.plans.common import output_path, rules_version, table, texts, word_lists
 from commentpulse.plans.scoring import RESULT_OUTPUT, sentiment_results
 from commentpulse.sources import messages as decode
-from commentpulse.sources.store import append_new, content_version, path_exists
+from commentpulse.sources.store import append_new, content_version, path_exists, read_pointer, write_pointer
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str, labels: str = "labelled_texts") -> str:
@@ -49,11 +50,15 @@ def train_hashed_lr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.predictions(model, holdout, "review_id")
 
 
+def fit_hashed_nb(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    training, _ = mdl.split_reviews(_reviews(spark, tables_dir))
+    return mdl.fit_and_save(mdl.hashed_nb_pipeline(), training, model_path(spark, tables_dir, "hashed_nb"))
+
+
 def train_hashed_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the hashed naive Bayes; predict the holdout."""
-    training, holdout = mdl.split_reviews(_reviews(spark, tables_dir))
-    model = mdl.fit_and_save(mdl.hashed_nb_pipeline(), training, model_path(spark, tables_dir, "hashed_nb"))
-    return mdl.predictions(model, holdout, "review_id")
+    _, holdout = mdl.split_reviews(_reviews(spark, tables_dir))
+    return mdl.predictions(fit_hashed_nb(spark, tables_dir), holdout, "review_id")
 
 
 def naive_bayes_term_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +174,38 @@ def lexicon_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.roc_curve(scored)
 
 
+def lexicon_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the lexicon lacks, with the valence that the labelled reviews suggest."""
+    return suggestions.lexicon_suggestions(_reviews(spark, tables_dir), *word_lists(spark, tables_dir))
+
+
+def _choice_path(spark: SparkSession, tables_dir: str) -> str:
+    return output_path(spark, tables_dir, "chosen_classifier")
+
+
+def choose_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the lexicon and both hashed classifiers on the same holdout, and publish the best for ``classify_texts``."""
+    _, holdout = mdl.split_reviews(_reviews(spark, tables_dir))
+    holdout = holdout.where(F.col("label").isin(*map(float, mdl.CLASS_NAMES)))
+    models = {"logistic_regression": fit_hashed_lr(spark, tables_dir), "naive_bayes": fit_hashed_nb(spark, tables_dir)}
+    candidates = {"lexicon": mdl.LexiconClassifier(*word_lists(spark, tables_dir)), **models}
+    scores = mdl.compare_classifiers(candidates, holdout)
+    places = {"lexicon": "", "logistic_regression": model_path(spark, tables_dir, "hashed_lr"), "naive_bayes": model_path(spark, tables_dir, "hashed_nb")}
+    chosen = next(s["candidate"] for s in scores if s["chosen"])
+    write_pointer(spark, _choice_path(spark, tables_dir), f"{chosen} {places[chosen]}")
+    return spark.createDataFrame(scores, "candidate string, reviews bigint, correct bigint, accuracy double, chosen boolean")
+
+
+def classify_texts(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (``text`` among their columns) with the ``prediction`` of the classifier that was published last."""
+    published = read_pointer(spark, _choice_path(spark, tables_dir))
+    if published is None:
+        raise FileNotFoundError("no classifier has been chosen yet; run choose_classifier first")
+    path = published.partition(" ")[2]
+    model = mdl.load_model(path) if path else mdl.LexiconClassifier(*word_lists(spark, tables_dir))
+    return model.transform(rows).select(*rows.columns, "prediction")
+
+
 def decision_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A decision tree on 1,024 hashed buckets; holdout predictions."""
     training, holdout = mdl.split_reviews(_reviews(spark, tables_dir))

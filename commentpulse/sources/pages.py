@@ -35,17 +35,23 @@ def search_videos(search_pages: DataFrame, per_page: int = SEARCH_RESULTS_PER_PA
                     F.col("item.snippet.description").alias("description")))
 
 
+def liked_threads(comment_pages: DataFrame, per_page: int = THREADS_PER_PAGE) -> DataFrame:
+    """``comment_threads`` with the ``likes`` each comment had when it was fetched, null if the page gives none."""
+    kept = F.slice("items", 1, per_page)
+    return (comment_pages.select("poll_id", "video_id", "fetched_at", F.posexplode(kept).alias("i", "item"))
+            .select("poll_id", (F.col("i") + 1).cast("int").alias("pos"), "video_id", "fetched_at",
+                    F.col("item.id").alias("comment_id"),
+                    F.col("item.snippet.topLevelComment.snippet.textDisplay").alias("text"),
+                    F.col("item.snippet.topLevelComment.snippet.likeCount").alias("likes")))
+
+
 def comment_threads(comment_pages: DataFrame, per_page: int = THREADS_PER_PAGE) -> DataFrame:
     """The first ``per_page`` top-level comments of each comment poll.
 
     ``text`` is null when any level of the nested snippet is missing; such
     rows are kept here and rejected when decoded downstream.
     """
-    kept = F.slice("items", 1, per_page)
-    return (comment_pages.select("poll_id", "video_id", "fetched_at", F.posexplode(kept).alias("i", "item"))
-            .select("poll_id", (F.col("i") + 1).cast("int").alias("pos"), "video_id", "fetched_at",
-                    F.col("item.id").alias("comment_id"),
-                    F.col("item.snippet.topLevelComment.snippet.textDisplay").alias("text")))
+    return liked_threads(comment_pages, per_page).drop("likes")
 
 
 def active_chats(video_details: DataFrame) -> DataFrame:
