@@ -52,6 +52,12 @@ def test_personal_data(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_a_text_with_very_many_addresses(spark):
+    text = " ".join(f"10.0.{i % 256}.7 a{i}@b.org" for i in range(100_000))
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).selectExpr("size(fixed) n", "fixed[99999] mail", "fixed[199999] ip").first()
+    assert row.n == 200_000 and row.mail.end == len(text) and row.ip.start == text.rindex("10.0.")
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = fit_language_model(docs.where("doc_id % 2 = 0"))
