@@ -31,7 +31,7 @@ def lexicon_suggestions(reviews: DataFrame, lexicon: DataFrame, modifiers: DataF
     mean = total / n if n else 0.0
     deviation = math.sqrt(n * squares - total * total) / n if n else 0.0
 
-    found = F.array_distinct(F.transform(textfn.lexicon_pieces(F.col("text")), lambda piece: F.lower(textfn.strip_token(piece))))
+    found = F.array_distinct(textfn.pieces(F.lower(textfn.strip_tokens(F.col("text")))))
     words = (reviews.select("label", F.explode(found).alias("word")).groupBy("word")
              .agg(F.count(F.lit(1)).alias("reviews"), (F.sum("label") / F.count(F.lit(1))).alias("mean_label"))
              .where(F.col("reviews") >= min_reviews).withColumn("lean", F.col("mean_label") - mean))

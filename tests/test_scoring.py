@@ -168,3 +168,18 @@ def test_declared_schema(spark):
     got = {r.seq: tuple(r)[1:] for r in messages.declared_messages(raw, schema).collect()}
     assert got == {0: (payloads[0].decode(), "hi", 3), 1: (payloads[1].decode(), None, None),
                    2: (payloads[2].decode(), "", None), 3: ("oops", None, None), 4: (None, None, None)}
+
+
+def _splits(df):
+    """How often a row's text is split on its way through the query's plan."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_each_text_is_tokenised_once(spark):
+    texts = spark.createDataFrame([(1, '"Well-made," HE said: ok! :) ...'), (2, None), (3, "word " * 20_000)], "seq long, text string")
+    tokens = lex.lexicon_tokens(texts)
+    assert _splits(tokens) == 2  # as written, and in lower case
+    assert tokens.where("seq = 3").count() == 20_000
+    assert [tuple(r)[1:] for r in tokens.where("seq < 3").orderBy("pos").collect()] == [
+        (1, "Well-made", "well-made", False), (2, "HE", "he", True), (3, "said", "said", False),
+        (4, "ok!", "ok!", False), (5, ":)", ":)", False), (6, "...", "...", False)]
