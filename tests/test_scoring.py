@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from commentpulse.operators import lexicon as lex
+from commentpulse.operators import lexicon as lex, sketches
 from commentpulse.sources import messages
 from commentpulse.sources.tables import read_table
 from tests import brute_force as bf
@@ -183,3 +183,10 @@ def test_each_text_is_tokenised_once(spark):
     assert [tuple(r)[1:] for r in tokens.where("seq < 3").orderBy("pos").collect()] == [
         (1, "Well-made", "well-made", False), (2, "HE", "he", True), (3, "said", "said", False),
         (4, "ok!", "ok!", False), (5, ":)", ":)", False), (6, "...", "...", False)]
+
+
+def test_frequent_words_tokenise_once(spark):
+    texts = spark.createDataFrame([(1, "the " * 990 + "rare " * 3 + "often " * 7)], "seq long, text string")
+    words = sketches.frequent_words(lex.lexicon_tokens(texts))
+    assert _splits(words) == 2
+    assert {tuple(r) for r in words.collect()} == {("the", 990), ("often", 7)}
