@@ -56,7 +56,7 @@ def rescore(root: str, docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     todo = added.unionByName(again).persist()
     buckets = tables.touched("documents", todo)
     rules = lex.WordRules(lexicon, modifiers)
-    words = (lex.lexicon_tokens(added.where("text is not null").select("doc_id", "text"), key="doc_id").select("word", "doc_id").distinct())
+    words = (lex.lexicon_tokens(added.where("text is not null").select("doc_id", "text"), key="doc_id").select("word", "doc_id").distinct()).persist()
     word_buckets, every = tables.touched("words", words), list(range(tables.buckets))
     tables.commit({
         "documents": (kept(tables.read("documents", DOCUMENT, buckets)).unionByName(rescored(todo, lexicon, rules)), buckets),
@@ -64,7 +64,7 @@ def rescore(root: str, docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame
         "lists": (entries, every),
         "changes": (todo.select("doc_id", F.col("sentiment").alias("old_sentiment")), every),
     })
-    for frame in (added, differing, todo):
+    for frame in (added, differing, todo, words):
         frame.unpersist()
     return tables
 
