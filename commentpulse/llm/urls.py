@@ -15,13 +15,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from commentpulse.llm.common import lower_ascii
+from commentpulse.llm.common import lower_ascii, stored
 
 ALLOW, BLOCK = "allow", "block"
 # Longest context in characters, and the size of the character inventory that unseen characters share.
 CONTEXT = 5
 ALPHABET = 256
-# Character runs kept in the models, the most frequent first; contexts beyond them fall back to shorter ones.
+# Models of at most this many character runs are sent to the tasks; larger ones stay tables, joined with the URLs.
 MAX_RUNS = 500_000
 # Scores are binned for calibration: this many bins per unit, within this distance from 0.
 BINS, FARTHEST = 100, 10
@@ -60,9 +60,9 @@ def _runs(urls: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], li
     real = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= CONTEXT
     contexts, runs = [np.zeros(len(codes), np.uint64)], []
     for size in range(CONTEXT + 1):
-        # A hash of ``size`` characters grows at its left end, so runs and contexts share one scheme.
-        mix = lambda before, char: ((before ^ (char * _MIX)) * _MIX) ^ np.uint64(size + 1)
-        runs.append(mix(contexts[-1], codes))
+        # The context is mixed once more before the character joins it; else doubled characters would all hash alike.
+        before = (contexts[-1] ^ (contexts[-1] >> np.uint64(32))) * _MIX
+        runs.append(((before ^ codes) * _MIX) ^ np.uint64(size + 1))
         if size < CONTEXT:
             earlier = np.concatenate([np.zeros(size + 1, np.uint64), codes[:-(size + 1)]]) if len(codes) else codes
             contexts.append((contexts[-1] ^ earlier) * _MIX + np.uint64(size + 1))
@@ -99,6 +99,62 @@ class UrlModel:
         return np.bincount(row, ratio, len(urls)) / np.maximum(np.bincount(row, minlength=len(urls)), 1)
 
 
+@dataclass
+class StoredUrlModel:
+    """The same counts as two tables, for models too large for one machine, and the calibrated threshold.
+
+    ``runs`` has the columns run, allowed and blocked; ``contexts`` has context, the
+    two totals and the numbers of different followers on each side.
+    """
+
+    runs: DataFrame
+    contexts: DataFrame
+    threshold: float = 0.0
+
+    def window_scores(self, windows: DataFrame) -> DataFrame:
+        """``window`` and ``ratio``, the log-likelihood of its last character as allowed less that as blocked."""
+        sizes = windows.select("window", F.posexplode(F.arrays_zip("runs", "contexts")).alias("size", "at"))
+        found = (sizes.select("window", "size", F.col("at.runs").alias("run"), F.col("at.contexts").alias("context"))
+                 .join(self.runs, "run", "left").join(self.contexts, "context", "left"))
+        steps = found.na.fill(0).groupBy("window").agg(F.array_sort(F.collect_list(F.struct("size", *[
+            c for c in found.columns if c not in ("window", "size", "run", "context")]))).alias("steps"))
+
+        def likelihood(side: str) -> Column:
+            smoothed = lambda p, s: (s[side] + s[f"{side}_kinds"] * p) / (s[f"{side}_total"] + s[f"{side}_kinds"])
+            return F.aggregate("steps", F.lit(1 / ALPHABET), lambda p, s: F.when(s[f"{side}_total"] > 0, smoothed(p, s)).otherwise(p))
+
+        return steps.select("window", (F.log(likelihood("allowed")) - F.log(likelihood("blocked"))).alias("ratio"))
+
+    def with_scores(self, urls: DataFrame) -> DataFrame:
+        """``urls`` with a column ``score``, as ``UrlModel.scores`` gives it.
+
+        A character's likelihood depends on the few characters up to it, its window,
+        so each different window is looked up once, however many URLs share it.
+        """
+        texts = stored(urls.where("url != ''").select("url").distinct().withColumn("id", F.monotonically_increasing_id()), "urls")
+        windows = (texts.mapInPandas(_distinct_windows, "window bigint, runs array<bigint>, contexts array<bigint>")
+                   .dropDuplicates(["window"]))
+        scores = (texts.mapInPandas(_url_windows, "id bigint, window bigint, n bigint").join(self.window_scores(windows), "window")
+                  .groupBy("id").agg((F.sum(F.col("n") * F.col("ratio")) / F.sum("n")).alias("score")))
+        return (urls.join(texts.join(scores, "id").select("url", "score"), "url", "left")
+                .select(*urls.columns, F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
+def _distinct_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        _, real, contexts, runs = _runs(rows["url"])
+        window, at = np.unique(runs[-1][real].view(np.int64), return_index=True)
+        table = lambda hashes: list(np.stack([h[real][at] for h in hashes], axis=1).view(np.int64))
+        yield pd.DataFrame({"window": window, "runs": table(runs), "contexts": table(contexts)})
+
+
+def _url_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        row, real, _, runs = _runs(rows["url"])
+        table = pd.DataFrame({"id": rows["id"].to_numpy()[row[real]], "window": runs[-1][real].view(np.int64)})
+        yield table.groupby(["id", "window"], as_index=False).size().rename(columns={"size": "n"})
+
+
 def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         row, real, contexts, runs = _runs(rows["url"])
@@ -110,31 +166,43 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield table.groupby(["run", "context"], as_index=False)[["allowed", "blocked"]].sum().astype("int64")
 
 
-def fit_url_model(labelled: DataFrame, max_runs: int = MAX_RUNS) -> UrlModel:
+def _local_model(table: pd.DataFrame) -> UrlModel:
+    counts = table[["allowed", "blocked"]].to_numpy()
+    order = np.argsort(table["run"].to_numpy().view(np.uint64))
+    contexts, group = np.unique(table["context"].to_numpy().view(np.uint64), return_inverse=True)
+    per_context = lambda values: np.stack([np.bincount(group, values[:, side], len(contexts)) for side in (0, 1)], axis=1)
+    return UrlModel(table["run"].to_numpy().view(np.uint64)[order], counts[order], contexts, per_context(counts), per_context(counts > 0))
+
+
+def _stored_model(counted: DataFrame) -> StoredUrlModel:
+    counted = stored(counted, "url-runs")
+    contexts = counted.groupBy("context").agg(*[c for side in ("allowed", "blocked") for c in (
+        F.sum(side).alias(f"{side}_total"), F.count_if(F.col(side) > 0).alias(f"{side}_kinds"))])
+    return StoredUrlModel(counted.drop("context"), stored(contexts, "url-contexts"))
+
+
+def fit_url_model(labelled: DataFrame, max_runs: int = MAX_RUNS) -> UrlModel | StoredUrlModel:
     """Both models and the threshold from all rows of ``url`` and ``verdict`` (allow or block).
 
     One row in five, chosen by a hash of its URL, is held out to calibrate the
     threshold, the score at which the two sides' error rates add up to least.
-    Runs are counted by Spark; only the ``max_runs`` most frequent reach the
-    driver and the tasks.  Without URLs of both sides every URL passes.
+    Runs are counted by Spark, and all of them count: up to ``max_runs`` go to
+    the driver and the tasks, more stay in tables.  Without URLs of both sides every URL passes.
     """
     rows = labelled.where(F.col("url").isNotNull()).select("url", "verdict")
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     counted = (rows.where(~held_out).mapInPandas(_count_runs, "run bigint, context bigint, allowed bigint, blocked bigint")
                .groupBy("run", "context").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
-    table = counted.orderBy(F.desc(F.col("allowed") + F.col("blocked")), "run").limit(max_runs).toPandas()
-    counts = table[["allowed", "blocked"]].to_numpy()
-    order = np.argsort(table["run"].to_numpy().view(np.uint64))
-    contexts, group = np.unique(table["context"].to_numpy().view(np.uint64), return_inverse=True)
-    per_context = lambda values: np.stack([np.bincount(group, values[:, side], len(contexts)) for side in (0, 1)], axis=1)
-    model = UrlModel(table["run"].to_numpy().view(np.uint64)[order], counts[order], contexts, per_context(counts), per_context(counts > 0))
+    table = counted.limit(max_runs + 1).toPandas()
+    model = _local_model(table) if len(table) <= max_runs else _stored_model(counted)
+    sides = table[["allowed", "blocked"]].sum() if len(table) <= max_runs else pd.Series(model.runs.agg(F.sum("allowed"), F.sum("blocked")).first())
     edge = FARTHEST * BINS
     binned = F.floor(F.least(F.greatest(F.col("score"), F.lit(-FARTHEST)), F.lit(FARTHEST)) * BINS)
     bins = (with_url_scores(rows.where(held_out), model).groupBy(binned.cast("int").alias("bin"))
             .agg(F.count_if(F.col("verdict") == ALLOW).alias("allowed"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")).toPandas())
     found = np.zeros((2 * edge + 1, 2))
     found[bins["bin"] + edge] = bins[["allowed", "blocked"]]
-    if not (counts.sum(axis=0).all() and found.sum(axis=0).all()):
+    if not (sides.all() and found.sum(axis=0).all()):
         model.threshold = -np.inf
         return model
     share = found / found.sum(axis=0)
@@ -145,8 +213,10 @@ def fit_url_model(labelled: DataFrame, max_runs: int = MAX_RUNS) -> UrlModel:
     return model
 
 
-def with_url_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
+def with_url_scores(urls: DataFrame, model: UrlModel | StoredUrlModel) -> DataFrame:
     """``urls`` with a column ``score``; a null URL scores 0."""
+    if isinstance(model, StoredUrlModel):
+        return model.with_scores(urls)
     shared = urls.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -121,3 +121,16 @@ def test_url_models_judge_new_urls(spark):
     rows = with_url_scores(fresh, model).collect()
     assert np.mean([(r.score >= model.threshold) == (r.verdict == "allow") for r in rows[:400]]) > 0.95
     assert rows[-1].score == 0
+
+
+def test_url_models_of_any_size_score_alike(spark):
+    labelled = spark.createDataFrame([(f"https://{'news' if n % 2 else 'spam'}{n % 37}.example.org/{n * 7919 % 1000}/a?b={n}", "allow" if n % 2 else "block")
+                                      for n in range(400)], "url string, verdict string")
+    fresh = spark.createDataFrame([(1, "https://news5.example.org/x"), (2, "https://spam9.example.org/77/a"), (3, None), (4, ""), (1, "https://news5.example.org/x"),
+                                   (5, "ftp://é\U0001f600")], "id int, url string")
+    whole, tables = fit_url_model(labelled), fit_url_model(labelled, max_runs=50)
+    assert tables.threshold == whole.threshold
+    scores = [sorted((r.id, r.score) for r in with_url_scores(fresh, model).collect()) for model in (whole, tables)]
+    assert len(scores[0]) == len(scores[1]) == 6
+    for (left, a), (right, b) in zip(*scores):
+        assert left == right and abs(a - b) < 1e-9
