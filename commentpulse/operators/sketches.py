@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Groups that counted words are dealt to.
+WORD_GROUPS = 200
 
 
 def approx_distinct_per_chat(chats: DataFrame) -> DataFrame:
@@ -30,9 +32,17 @@ def approx_compound_quantiles(results: DataFrame) -> DataFrame:
 def frequent_words(tokens: DataFrame, share: float = 0.0045) -> DataFrame:
     """Words making up more than ``share`` of all tokens, with their counts.
 
-    Counting is a partial-then-final aggregate on the word, so frequent words
-    are combined map-side before the shuffle; the total is a single scalar.
+    The tokens are read once.  Counting is a partial-then-final aggregate on the
+    word, so frequent words are combined map-side before the shuffle.  The counted
+    words are then dealt to groups.  A frequent word is also frequent within its
+    group, so of each group only these, fewer than 1 / ``share``, and its
+    total are left to compare with the total of all.
     """
+    n = F.col("approx_count")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return counts.where(F.col("approx_count") > F.lit(share * total))
+    group = Window.partitionBy(F.pmod(F.hash("word"), F.lit(WORD_GROUPS)))
+    counts = counts.select("*", F.sum(n).over(group).alias("in_group"),
+                           (F.row_number().over(group.orderBy(n.desc())) == 1).alias("first"))
+    left = counts.where(F.col("first") | (n > F.lit(share) * F.col("in_group")))
+    total = F.sum(F.when(F.col("first"), F.col("in_group"))).over(Window.partitionBy())
+    return left.withColumn("total", total).where(n > F.lit(share) * F.col("total")).select("word", "approx_count")

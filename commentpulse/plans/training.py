@@ -15,7 +15,7 @@ from commentpulse.operators import evaluation as ev
 from commentpulse.operators import lexicon as lex
 from commentpulse.operators import models as mdl
 from commentpulse.operators import suggestions
-from commentpulse.plans.common import output_path, rules_version, table, texts, word_lists
+from commentpulse.plans.common import decoded, output_path, rules_version, table, texts, word_lists
 from commentpulse.plans.scoring import RESULT_OUTPUT, sentiment_results
 from commentpulse.sources import messages as decode
 from commentpulse.sources.store import append_new, content_version, path_exists, read_pointer, write_pointer
@@ -107,7 +107,7 @@ def batch_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of every live chat message, appended to a table by seq."""
     model = hashed_lr_model(spark, tables_dir)
-    chats = decode.chat_only_messages(decode.decode_messages(table(spark, tables_dir, "raw_messages")))
+    chats = decode.chat_only_messages(decoded(spark, tables_dir))
     out = model.transform(chats).select("seq", "live_chat_id", "message_id", F.col("text").alias("comment_text"),
                                         F.col("prediction").alias("analysis_result"))
     path = output_path(spark, tables_dir, "chat_predictions", content_version(_reviews(spark, tables_dir)))

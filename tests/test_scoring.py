@@ -190,3 +190,13 @@ def test_frequent_words_tokenise_once(spark):
     words = sketches.frequent_words(lex.lexicon_tokens(texts))
     assert _splits(words) == 2
     assert {tuple(r) for r in words.collect()} == {("the", 990), ("often", 7)}
+
+
+def test_frequent_words_are_not_counted_beforehand(spark):
+    unread = spark.range(1).select(F.raise_error(F.lit("read")).cast("string").alias("word"))
+    assert sketches.frequent_words(unread).columns == ["word", "approx_count"]
+    # Made-up words: many rare ones, and three that are frequent in all groups together.
+    tokens = spark.range(100_000).select(F.when(F.col("id") % 100 < 3, F.concat(F.lit("often"), F.col("id") % 100))
+                                         .otherwise(F.concat(F.lit("w"), F.col("id") % 9_973)).alias("word"))
+    assert {tuple(r) for r in sketches.frequent_words(tokens).collect()} == {(f"often{i}", 1000) for i in range(3)}
+    assert sketches.frequent_words(tokens.limit(0)).count() == 0
