@@ -1,5 +1,8 @@
 """Streaming jobs against batch jobs over the same rows, with restarts and late files."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from commentpulse.operators.ingest import video_chat
 from commentpulse.sources.messages import decode_messages, text_messages
 from commentpulse.sources.store import read_batches
 from commentpulse.sources.tables import read_table
-from commentpulse.streaming.jobs import read_topic
+from commentpulse.streaming.jobs import read_topic, start_query
 from commentpulse.streaming.live_chats import follow_live_chats, followed_chats
 from commentpulse.streaming.model_versions import publish_model, version_path, versioned_model_scoring
 
@@ -68,3 +71,35 @@ def test_a_repeated_batch_keeps_its_model(spark, tmp_path):
     publish_model(spark, str(tmp_path / "m"), 2)
     assert _version_of_batch(spark, str(tmp_path / "m"), str(tmp_path / "b0")) == 1
     assert _version_of_batch(spark, str(tmp_path / "m"), str(tmp_path / "b1")) == 2
+
+
+def _land_topic(spark, path):
+    """One file with one row group; its payloads are made up for the test."""
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.current_timestamp().alias("event_time"), F.lit(b"{}").alias("value"))
+    rows.coalesce(1).write.parquet(path)
+
+
+def test_a_micro_batch_of_one_file_goes_to_all_tasks(spark, tmp_path):
+    _land_topic(spark, str(tmp_path / "topic"))
+    seen = []
+    start_query(read_topic(spark, str(tmp_path / "topic")), "spread", str(tmp_path / "checkpoint"),
+                lambda df, _: seen.extend(r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()), NOW).awaitTermination()
+    assert sum(seen) == 1000 and max(seen) < 400
+
+
+def test_a_stopped_query_does_not_repeat_its_batch(spark, tmp_path):
+    _land_topic(spark, str(tmp_path / "topic"))
+    begun, calls = threading.Event(), []
+
+    def cut_off(df, batch_id):
+        calls.append(batch_id)
+        begun.set()
+        while query.isActive:
+            time.sleep(0.1)
+        raise RuntimeError("cut off by the stop")
+
+    query = start_query(read_topic(spark, str(tmp_path / "topic")), "stopped", str(tmp_path / "checkpoint"), cut_off, {"processingTime": "1 second"})
+    assert begun.wait(60)
+    query.stop()
+    time.sleep(2)  # a repeated attempt would begin after one second
+    assert calls == [0]
