@@ -19,6 +19,7 @@ from commentpulse.plans.common import decoded, output_path, rules_version, table
 from commentpulse.plans.scoring import RESULT_OUTPUT, sentiment_results
 from commentpulse.sources import messages as decode
 from commentpulse.sources.store import append_new, content_version, path_exists, read_pointer, write_pointer
+from commentpulse.sources.tables import share_out
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str, labels: str = "labelled_texts") -> str:
@@ -27,7 +28,8 @@ def model_path(spark: SparkSession, tables_dir: str, name: str, labels: str = "l
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "labelled_texts")
+    """The labelled reviews, shared out so that no task holds most of their features."""
+    return share_out(table(spark, tables_dir, "labelled_texts"), "review_id")
 
 
 def fit_hashed_lr(spark: SparkSession, tables_dir: str) -> PipelineModel:
@@ -69,7 +71,7 @@ def naive_bayes_term_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vocabulary_rows(spark: SparkSession, tables_dir: str):
-    rows = table(spark, tables_dir, "labelled_tokens").where(
+    rows = share_out(table(spark, tables_dir, "labelled_tokens"), "row_id").where(
         F.col("sentiment").isNotNull() & F.col("cleaned_data").isNotNull())
     return rows.where(~mdl.is_holdout("row_id")), rows.where(mdl.is_holdout("row_id"))
 
@@ -110,7 +112,7 @@ def chat_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     chats = decode.chat_only_messages(decoded(spark, tables_dir))
     out = model.transform(chats).select("seq", "live_chat_id", "message_id", F.col("text").alias("comment_text"),
                                         F.col("prediction").alias("analysis_result"))
-    path = output_path(spark, tables_dir, "chat_predictions", content_version(_reviews(spark, tables_dir)))
+    path = output_path(spark, tables_dir, "chat_predictions", content_version(table(spark, tables_dir, "labelled_texts")))
     append_new(out, path, ["seq"])
     return spark.read.parquet(path)
 
@@ -120,7 +122,7 @@ def combined_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = mdl.first_stage_params(hashed_lr_model(spark, tables_dir))
     param_map = F.create_map(*[c for k, v in sorted(params.items()) for c in (F.lit(k), F.lit(v))])
     out = sentiment_results(spark, tables_dir).withColumn("params", param_map)
-    path = output_path(spark, tables_dir, "combined_results", rules_version(spark, tables_dir), content_version(_reviews(spark, tables_dir)))
+    path = output_path(spark, tables_dir, "combined_results", rules_version(spark, tables_dir), content_version(table(spark, tables_dir, "labelled_texts")))
     append_new(out, path, ["seq"])
     return spark.read.parquet(path).select(*RESULT_OUTPUT, "params")
 
