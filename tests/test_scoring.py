@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from commentpulse.operators import lexicon as lex, sketches
+from commentpulse.plans.scoring import upsert_results
 from commentpulse.sources import messages
 from commentpulse.sources.tables import read_table
 from tests import brute_force as bf
@@ -200,3 +201,18 @@ def test_frequent_words_are_not_counted_beforehand(spark):
                                          .otherwise(F.concat(F.lit("w"), F.col("id") % 9_973)).alias("word"))
     assert {tuple(r) for r in sketches.frequent_words(tokens).collect()} == {(f"often{i}", 1000) for i in range(3)}
     assert sketches.frequent_words(tokens.limit(0)).count() == 0
+
+
+def test_a_merged_batch_is_scored_once(spark, tmp_path):
+    scored = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            scored.add(b.num_rows)
+            yield b
+
+    seqs = spark.range(0, 100, 1, 2).select(F.col("id").alias("seq")).mapInArrow(count, "seq bigint")
+    texts = seqs.select("seq", F.lit("chat").alias("kind"), F.lit("c").alias("source_id"), F.col("seq").cast("string").alias("item_id"),
+                        F.lit("hi").alias("text"), *[F.lit(0.0).alias(c) for c in lex.RESULT_COLUMNS[:4]], F.lit("neutral").alias("sentiment"))
+    assert upsert_results(texts, str(tmp_path / "merged")).count() == 100
+    assert scored.value == 100
