@@ -128,11 +128,14 @@ def combined_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of (lexicon label, model label) pairs over all message texts."""
-    lexicon_labels = sentiment_results(spark, tables_dir).select("seq", F.col("sentiment").alias("lexicon_sentiment"))
-    model_labels = batch_model_scoring(spark, tables_dir).select("seq", F.col("sentiment").alias("model_sentiment"))
-    return (lexicon_labels.join(model_labels, "seq")
-            .groupBy("lexicon_sentiment", "model_sentiment").agg(F.count(F.lit(1)).alias("count")))
+    """Counts of (lexicon label, model label) pairs over all message texts.
+
+    The model labels the rows that the lexicon has scored, so the topic is read once and nothing is joined.
+    """
+    model = hashed_lr_model(spark, tables_dir)
+    scored = sentiment_results(spark, tables_dir).select("text", F.col("sentiment").alias("lexicon_sentiment"))
+    return (mdl.class_probabilities(model, scored, ["lexicon_sentiment"])
+            .groupBy("lexicon_sentiment", F.col("sentiment").alias("model_sentiment")).agg(F.count(F.lit(1)).alias("count")))
 
 
 def _holdout_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Feature stages and classifiers: row features equal the Spark ML stages,
 naive Bayes term scores equal the fitted model, and saved models reload."""
 
+from collections import Counter
+
 import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from commentpulse.functions import text as textfn
 from commentpulse.operators import features as feat, models as mdl
 from commentpulse.operators.naive_bayes import term_scores
+from commentpulse.plans import scoring, training
 from commentpulse.sources.tables import read_table
 
 
@@ -61,3 +64,12 @@ def test_model_roundtrip(spark, data_dir, tmp_path):
         assert before[k].prediction == after[k].prediction
         assert before[k].probability == pytest.approx(after[k].probability, abs=1e-12)
     assert mdl.first_stage_params(model) == {"inputCol": "text", "outputCol": "words"}
+
+
+def test_label_pairs_come_from_one_reading_of_the_topic(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    pairs = training.model_lexicon_agreement(spark, folder)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Relation [seq#") == 1
+    lexicon = {r.seq: r.sentiment for r in scoring.sentiment_results(spark, folder).collect()}
+    model = {r.seq: r.sentiment for r in training.batch_model_scoring(spark, folder).collect()}
+    assert {(r[0], r[1]): r[2] for r in pairs.collect()} == Counter((lexicon[seq], model[seq]) for seq in lexicon)
