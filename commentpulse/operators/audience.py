@@ -46,7 +46,12 @@ def lookups_of_messages(messages: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def audience_mood(lookups: DataFrame, chat_messages: DataFrame) -> DataFrame:
-    """Per lookup: viewers, their change until the next lookup, and the number and mean compound of the messages in between."""
+    """Per lookup: viewers, their change until the next lookup, and the number and mean compound of the messages in between.
+
+    The messages are read twice, for the slots that have any and for the comparison, so what is
+    needed of them is kept, and they are scored once.
+    """
+    chat_messages = chat_messages.select("source_id", "event_time", "compound").checkpoint()
     mood = (lookups_of_messages(chat_messages, lookups).groupBy("poll_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.avg("compound").alias("mean_compound")))
     return lookups.join(mood, "poll_id", "left").select(

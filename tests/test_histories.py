@@ -70,6 +70,20 @@ def test_audience_mood(spark, data_dir):
             assert x.mean_compound == (pytest.approx(sum(mine) / len(mine)) if mine else None)
 
 
+def test_messages_beside_an_audience_are_scored_once(spark, data_dir):
+    lookups, scored = chat_lookups(read_table(spark, f"{data_dir}/odd", "video_details")), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            scored.add(b.num_rows)
+            yield b
+
+    chat = lookups.first()
+    messages = spark.range(0, 100, 1, 2).select(F.lit(chat.live_chat_id).alias("source_id"), F.lit(chat.fetched_at).alias("event_time"), F.lit(1.0).alias("compound"))
+    assert audience_mood(lookups, messages.mapInArrow(count, messages.schema)).agg(F.sum("messages")).first()[0] >= 100
+    assert scored.value == 100
+
+
 def test_only_documents_with_changed_words_are_rescored(spark, data_dir, tmp_path):
     docs = read_table(spark, f"{data_dir}/odd", "stored_results").limit(300).persist()
     words, modifiers = read_table(spark, f"{data_dir}/odd", "lexicon"), read_table(spark, f"{data_dir}/odd", "modifiers")
