@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from commentpulse.operators import lexicon as lex, sketches
+from commentpulse.plans import scoring
 from commentpulse.plans.scoring import upsert_results
 from commentpulse.sources import messages
 from commentpulse.sources.tables import read_table
@@ -216,3 +217,10 @@ def test_a_merged_batch_is_scored_once(spark, tmp_path):
                         F.lit("hi").alias("text"), *[F.lit(0.0).alias(c) for c in lex.RESULT_COLUMNS[:4]], F.lit("neutral").alias("sentiment"))
     assert upsert_results(texts, str(tmp_path / "merged")).count() == 100
     assert scored.value == 100
+
+
+@pytest.mark.parametrize("job, kind", [(scoring.chat_sentiment_by_minute, "chat")])
+def test_reports_on_one_kind_score_no_other(spark, data_dir, job, kind):
+    plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().analyzed().toString()
+    before_scoring = plan[plan.index("posexplode"):].splitlines()
+    assert any("Filter (kind#" in line and f"= {kind})" in line for line in before_scoring)
