@@ -219,7 +219,7 @@ def test_a_merged_batch_is_scored_once(spark, tmp_path):
     assert scored.value == 100
 
 
-@pytest.mark.parametrize("job, kind", [(scoring.chat_sentiment_by_minute, "chat"), (scoring.sentiment_by_video, "comment")])
+@pytest.mark.parametrize("job, kind", [(scoring.chat_sentiment_by_minute, "chat"), (scoring.sentiment_by_video, "comment"), (scoring.approx_compound_quantiles, "comment")])
 def test_reports_on_one_kind_score_no_other(spark, data_dir, job, kind):
     plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().analyzed().toString()
     before_scoring = plan[plan.index("posexplode"):].splitlines()
