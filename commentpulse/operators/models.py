@@ -12,9 +12,10 @@ Models are fitted, saved and loaded with Spark ML; scoring is a
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       NaiveBayes)
+                                       LogisticRegressionModel, NaiveBayes)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, IndexToString, StopWordsRemover,
                                 StringIndexer, Tokenizer, VectorIndexer)
@@ -77,15 +78,33 @@ def vocabulary_lr_pipeline() -> Pipeline:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, threshold=0.5)])
 
 
+def with_dense_coefficients(model: PipelineModel) -> PipelineModel:
+    """The same pipeline, with the coefficients of its logistic regression as a dense matrix.
+
+    Fitting keeps the coefficients of a small vocabulary sparse.  A text is then scored
+    by walking through the coefficients of every known word; in a dense matrix, only those of
+    its own words are looked up.  The scores are equal to the last bit.
+    """
+    *features, last = model.stages
+    if not isinstance(last, LogisticRegressionModel):
+        return model
+    fitted = last._java_obj
+    coefficients = fitted.coefficientMatrix().toDense()
+    # Spark has no setter for the matrix, so the model is made anew around it.
+    java_model = SparkContext._active_spark_context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        last.uid, coefficients, fitted.interceptVector(), fitted.numClasses(), coefficients.numRows() > 1)
+    return PipelineModel([*features, last._copyValues(LogisticRegressionModel(java_model))])
+
+
 def fit_and_save(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel:
     model = pipeline.fit(training)
     model.write().overwrite().save(path)
-    return model
+    return with_dense_coefficients(model)
 
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline once per job."""
-    return PipelineModel.load(path)
+    return with_dense_coefficients(PipelineModel.load(path))
 
 
 def predictions(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:

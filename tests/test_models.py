@@ -4,7 +4,9 @@ naive Bayes term scores equal the fitted model, and saved models reload."""
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from commentpulse.functions import text as textfn
@@ -66,6 +68,19 @@ def test_model_roundtrip(spark, data_dir, tmp_path):
     assert mdl.first_stage_params(model) == {"inputCol": "text", "outputCol": "words"}
 
 
+@pytest.mark.parametrize("labels", [(0.0, 1.0, 2.0), (0.0, 1.0)])
+def test_scoring_looks_up_only_the_words_of_a_text(spark, tmp_path, labels):
+    """The reviews are made up for the test."""
+    reviews = spark.createDataFrame([(i, f"word{i} and word{i % 7}", labels[i % len(labels)]) for i in range(60)],
+                                    "review_id bigint, text string, label double")
+    path = str(tmp_path / "lr")
+    fitted = mdl.fit_and_save(mdl.hashed_lr_pipeline(), reviews, path)
+    wanted = mdl.predictions(PipelineModel.load(path), reviews, "review_id").collect()
+    for model in (fitted, mdl.load_model(path)):
+        assert isinstance(model.stages[-1].coefficientMatrix, DenseMatrix)
+        assert mdl.predictions(model, reviews, "review_id").collect() == wanted
+
+
 def test_label_pairs_come_from_one_reading_of_the_topic(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     pairs = training.model_lexicon_agreement(spark, folder)
