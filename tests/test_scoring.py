@@ -1,10 +1,13 @@
 """Decoding and lexicon scoring against the plain-Python model, plus the
 worked examples of every scoring rule."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from commentpulse.functions import text as textfn
 from commentpulse.operators import lexicon as lex, sketches
 from commentpulse.plans import scoring
 from commentpulse.plans.scoring import upsert_results
@@ -152,6 +155,28 @@ def test_upper_tokens(spark):
     assert {r.token: r.up for r in rows.select("token", is_upper(rows.token).alias("up")).collect()} == tokens
 
 
+def test_stripping_is_faster_than_by_named_classes(spark):
+    """The texts are made up for the test: every kind of white space and punctuation, and plain words."""
+    marks = "".join(map(chr, range(33, 127)))
+    odd = spark.createDataFrame([(f"{a}b{a}c{a} {a}bcd{a}\x0b{a}é{a}",) for a in marks if not a.isalnum()], "text string")
+    for text, stripped in odd.select("text", textfn.strip_tokens(F.col("text"))).collect():
+        a = text[0]
+        assert stripped == f"b{a}c bcd\x0b{a}é{a}"
+    texts = spark.range(0, 100_000, 1, 4).select(F.concat(F.lit("some plain words and (a few) marks, as in message "), "id", F.lit("!!")).alias("text")).persist()
+
+    def seconds(column):
+        began = time.monotonic()
+        texts.select(column).write.format("noop").mode("overwrite").save()
+        return time.monotonic() - began
+
+    texts.count()
+    named = F.regexp_replace("text", r"(?<!\S)\p{Punct}*+([^\s\p{Punct}]\S+[^\s\p{Punct}])\p{Punct}*+(?!\S)", "$1")
+    assert texts.where(named != textfn.strip_tokens(F.col("text"))).isEmpty()
+    listed, by_name = (min(seconds(c) for _ in range(5)) for c in (textfn.strip_tokens(F.col("text")), named))
+    texts.unpersist()
+    assert listed < 0.7 * by_name
+
+
 def test_long_modifier_list(spark):
     """A modifier list of any length scores; its many words are made up for the test."""
     lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
